@@ -51,7 +51,8 @@ def split_outside_quotes(text: Column, sep: str = ",", quote: str = '"') -> Colu
     """
     s, q = re.escape(sep), re.escape(quote)
     pattern = f"{s}(?=(?:[^{q}]*+{q}[^{q}]*+{q})*+[^{q}]*+$)"
-    return F.split(text, pattern, -1)
+    # Lines without quotes (most of them) take the plain split.
+    return F.when(text.contains(quote), F.split(text, pattern, -1)).otherwise(F.split(text, s, -1))
 
 
 def has_unclosed_quote(text: Column, quote: str = '"') -> Column:
@@ -81,3 +82,15 @@ def field(fields: Column, position: int) -> Column:
 def file_own_name(path: Column) -> Column:
     """The last segment of a slash-separated path."""
     return F.substring_index(path, "/", -1)
+
+
+def computed_once(df, keep: list[str], exprs: dict):
+    """Select ``keep`` plus new columns whose expressions run once per row.
+
+    Catalyst substitutes projected expressions into later filters, so an
+    expensive parse can be evaluated again for every reference in a filter.
+    The output of a generator cannot be substituted, so the new columns are
+    produced by inlining a one-element array of structs.
+    """
+    packed = F.array(F.struct(*[e.alias(name) for name, e in exprs.items()]))
+    return df.select(*keep, F.inline(packed))

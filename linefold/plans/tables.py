@@ -27,7 +27,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return line_io.read_table(spark, folder, name)
+    """A raw line table, spread over the cores when stored in few splits."""
+    return line_io.spread(line_io.read_table(spark, folder, name))
 
 
 def departures(spark: SparkSession, folder: str) -> DataFrame:

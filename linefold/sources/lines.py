@@ -25,6 +25,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Make sure parsing can use every core.
+
+    A line table stored in fewer splits than the cluster has cores (one large
+    row group, say) would be parsed by a few tasks; such input is spread by a
+    round-robin shuffle of its raw rows. Input that already arrives in enough
+    splits, as any large table does, is returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def decode_lines(raw_lines: DataFrame, encoding: str, raw_col: str = "raw") -> DataFrame:
     """Turn a byte line table into a text line table with the given encoding
     (for ISO-8859-1 every byte is one character, so nothing is replaced)."""

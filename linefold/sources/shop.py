@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linefold.functions.text import field, has_unclosed_quote, split_outside_quotes, unquote
+from linefold.functions.text import computed_once, field, has_unclosed_quote, split_outside_quotes, unquote
 from linefold.functions.values import parse_date, parse_decimal, parse_integer, without_blanks
 from linefold.sources.lines import is_blank
 
@@ -56,9 +56,8 @@ _TEXT_FIELDS = {
 }
 
 
-def _typed_fields(f):
+def _typed_fields(raw):
     """Typed value of every field (NULL where it does not parse)."""
-    raw = {name: unquote(field(f, i)) for i, name in enumerate(FIELD_NAMES)}
     typed = {name: raw[name] for name in _TEXT_FIELDS}
     typed["row_id"] = parse_integer(raw["row_id"], "bigint")
     typed["order_date"] = parse_date(raw["order_date"], DATE_PATTERN)
@@ -77,35 +76,43 @@ _CHECKED = ["row_id", "order_date", "ship_date", "quantity", "sales", "discount"
 def classify_shop(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Every line with ``kind`` (blank, header, valid, invalid), ``well_formed``
     (no unclosed quote and 21 fields) and the typed fields, NULL where a
-    field does not parse."""
-    value = F.col(value_col)
+    field does not parse.
+
+    The split, the unquoting and the typed parse are each computed once per
+    line (see :func:`computed_once`), so validity filters stay cheap.
+    """
     keep = [c for c in ("file_name", "line_no") if c in lines.columns]
-    split = lines.select(
-        *keep,
-        value.alias("value"),
-        split_outside_quotes(value, SEPARATOR).alias("_f"),
-        has_unclosed_quote(value).alias("_unclosed"),
+    split = computed_once(
+        lines.withColumnRenamed(value_col, "value") if value_col != "value" else lines,
+        keep + ["value"],
+        {
+            "_f": F.transform(split_outside_quotes(F.col("value"), SEPARATOR), lambda x: unquote(x)),
+            "_unclosed": has_unclosed_quote(F.col("value")),
+        },
     )
     f = F.col("_f")
-    typed = _typed_fields(f)
     well_formed = (~F.col("_unclosed")) & (F.size(f) == N_FIELDS)
+    raw = {name: field(f, i) for i, name in enumerate(FIELD_NAMES)}
+    typed = _typed_fields(raw)
+    parsed = computed_once(
+        split,
+        keep + ["value"],
+        {
+            "well_formed": well_formed,
+            **{name: F.when(well_formed, typed[name]) for name in FIELD_NAMES},
+            "ship_date_text": F.when(well_formed, raw["ship_date"]),
+        },
+    )
     all_parse = F.lit(True)
     for name in _CHECKED:
-        all_parse = all_parse & typed[name].isNotNull()
+        all_parse = all_parse & F.col(name).isNotNull()
     kind = (
         F.when(is_blank(F.col("value")), "blank")
         .when(F.substring_index(F.col("value"), SEPARATOR, 1) == HEADER_MARKER, "header")
-        .when(well_formed & all_parse, "valid")
+        .when(F.col("well_formed") & all_parse, "valid")
         .otherwise("invalid")
     )
-    return split.select(
-        *keep,
-        "value",
-        kind.alias("kind"),
-        well_formed.alias("well_formed"),
-        *[F.when(well_formed, typed[name]).alias(name) for name in FIELD_NAMES],
-        F.when(well_formed, unquote(field(f, 3))).alias("ship_date_text"),
-    )
+    return parsed.select(*keep, "value", kind.alias("kind"), "well_formed", *FIELD_NAMES, "ship_date_text")
 
 
 def sales(lines: DataFrame, value_col: str = "value") -> DataFrame:

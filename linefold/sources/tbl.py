@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linefold.functions.text import field, file_own_name, split_fields, strip_one_trailing
+from linefold.functions.text import computed_once, field, file_own_name, split_fields, strip_one_trailing
 from linefold.functions.values import parse_decimal, parse_integer, parse_iso_date
 
 SEPARATOR = "|"
@@ -48,7 +48,11 @@ def route_tbl_files(lines: DataFrame) -> DataFrame:
 
 
 def _fields(routed: DataFrame) -> DataFrame:
-    return routed.withColumn("_f", split_fields(strip_one_trailing(F.col("value"), SEPARATOR), SEPARATOR))
+    return computed_once(
+        routed,
+        ["file_name", "line_no", "source", "value"],
+        {"_f": split_fields(strip_one_trailing(F.col("value"), SEPARATOR), SEPARATOR)},
+    )
 
 
 def classify_customer_lines(routed: DataFrame) -> DataFrame:
@@ -58,21 +62,29 @@ def classify_customer_lines(routed: DataFrame) -> DataFrame:
     custkey = parse_integer(field(f, 0), "bigint")
     nationkey = parse_integer(field(f, 3), "int")
     acctbal = parse_decimal(field(f, 5), 18, 2)
-    valid = (F.size(f) == CUSTOMER_FIELDS) & custkey.isNotNull() & nationkey.isNotNull() & acctbal.isNotNull()
-    return df.select(
-        "file_name",
-        "line_no",
-        "source",
-        "value",
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        custkey.alias("custkey"),
-        field(f, 1).alias("name"),
-        field(f, 2).alias("address"),
-        nationkey.alias("nationkey"),
-        field(f, 4).alias("phone"),
-        acctbal.alias("acctbal"),
-        field(f, 6).alias("mktsegment"),
-        field(f, 7).alias("comment"),
+    typed = computed_once(
+        df,
+        ["file_name", "line_no", "source", "value"],
+        {
+            "_n": F.size(f),
+            "custkey": custkey,
+            "name": field(f, 1),
+            "address": field(f, 2),
+            "nationkey": nationkey,
+            "phone": field(f, 4),
+            "acctbal": acctbal,
+            "mktsegment": field(f, 6),
+            "comment": field(f, 7),
+        },
+    )
+    valid = (
+        (F.col("_n") == CUSTOMER_FIELDS)
+        & F.col("custkey").isNotNull()
+        & F.col("nationkey").isNotNull()
+        & F.col("acctbal").isNotNull()
+    )
+    return typed.select(
+        "file_name", "line_no", "source", "value", F.coalesce(valid, F.lit(False)).alias("valid"), *CUSTOMER_COLUMNS
     )
 
 
@@ -85,29 +97,32 @@ def classify_order_lines(routed: DataFrame) -> DataFrame:
     totalprice = parse_decimal(field(f, 3), 18, 2, max_fraction_digits=2)
     orderdate = parse_iso_date(field(f, 4))
     shippriority = parse_integer(field(f, 7), "int")
+    typed = computed_once(
+        df,
+        ["file_name", "line_no", "source", "value"],
+        {
+            "_n": F.size(f),
+            "orderkey": orderkey,
+            "custkey": custkey,
+            "status": field(f, 2),
+            "totalprice": totalprice,
+            "orderdate": orderdate,
+            "priority": field(f, 5),
+            "clerk": field(f, 6),
+            "shippriority": shippriority,
+            "comment": field(f, 8),
+        },
+    )
     valid = (
-        (F.size(f) == ORDER_FIELDS)
-        & orderkey.isNotNull()
-        & custkey.isNotNull()
-        & totalprice.isNotNull()
-        & orderdate.isNotNull()
-        & shippriority.isNotNull()
+        (F.col("_n") == ORDER_FIELDS)
+        & F.col("orderkey").isNotNull()
+        & F.col("custkey").isNotNull()
+        & F.col("totalprice").isNotNull()
+        & F.col("orderdate").isNotNull()
+        & F.col("shippriority").isNotNull()
     )
-    return df.select(
-        "file_name",
-        "line_no",
-        "source",
-        "value",
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        orderkey.alias("orderkey"),
-        custkey.alias("custkey"),
-        field(f, 2).alias("status"),
-        totalprice.alias("totalprice"),
-        orderdate.alias("orderdate"),
-        field(f, 5).alias("priority"),
-        field(f, 6).alias("clerk"),
-        shippriority.alias("shippriority"),
-        field(f, 8).alias("comment"),
+    return typed.select(
+        "file_name", "line_no", "source", "value", F.coalesce(valid, F.lit(False)).alias("valid"), *ORDER_COLUMNS[2:]
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linefold.functions.labels import departure_hour
-from linefold.functions.text import field, split_dropping_trailing_empty
+from linefold.functions.text import computed_once, field, split_dropping_trailing_empty
 from linefold.functions.values import all_digits, parse_integer
 from linefold.sources.lines import is_blank
 
@@ -41,15 +41,16 @@ DEPARTURE_COLUMNS = [
 
 def classify_timetable(lines: DataFrame) -> DataFrame:
     """Every line with its ``kind`` (blank, header, valid, invalid) and, for
-    valid lines, the typed departure columns."""
-    value = F.col("value")
-    split = lines.select("file_name", "line_no", "value", split_dropping_trailing_empty(value, SEPARATOR).alias("_f"))
+    valid lines, the typed departure columns. The split and the typed parse
+    are each computed once per line."""
+    keep = ["file_name", "line_no", "value"]
+    split = computed_once(lines, keep, {"_f": split_dropping_trailing_empty(F.col("value"), SEPARATOR)})
     f = F.col("_f")
     stop_sequence = parse_integer(field(f, 2), "int")
     line = parse_integer(field(f, 4), "int")
     direction = parse_integer(field(f, 6), "int")
     pickup = parse_integer(field(f, 8), "int")
-    valid = (
+    well_formed = (
         (F.size(f) == N_FIELDS)
         & (field(f, 0) != "")
         & (field(f, 3) != "")
@@ -58,33 +59,38 @@ def classify_timetable(lines: DataFrame) -> DataFrame:
         & all_digits(field(f, 6))
         & all_digits(field(f, 8))
         & field(f, 7).contains(":")
-        & stop_sequence.isNotNull()
-        & line.isNotNull()
-        & direction.isNotNull()
-        & pickup.isNotNull()
     )
+    parsed = computed_once(
+        split,
+        keep,
+        {
+            "_ok": F.coalesce(well_formed, F.lit(False)),
+            "course": field(f, 0),
+            "stop_code": field(f, 1),
+            "stop_sequence": stop_sequence,
+            "station": field(f, 3),
+            "line": line,
+            "headsign": field(f, 5),
+            "direction_id": direction,
+            "departure_time": field(f, 7),
+            "hour": departure_hour(field(f, 7)),
+            "pickup_type": pickup,
+        },
+    )
+    ints_fit = (
+        F.col("stop_sequence").isNotNull()
+        & F.col("line").isNotNull()
+        & F.col("direction_id").isNotNull()
+        & F.col("pickup_type").isNotNull()
+    )
+    value = F.col("value")
     kind = (
         F.when(is_blank(value), "blank")
         .when(F.substring_index(value, SEPARATOR, 1) == HEADER_MARKER, "header")
-        .when(F.coalesce(valid, F.lit(False)), "valid")
+        .when(F.col("_ok") & ints_fit, "valid")
         .otherwise("invalid")
     )
-    return split.select(
-        "file_name",
-        "line_no",
-        "value",
-        kind.alias("kind"),
-        field(f, 0).alias("course"),
-        field(f, 1).alias("stop_code"),
-        stop_sequence.alias("stop_sequence"),
-        field(f, 3).alias("station"),
-        line.alias("line"),
-        field(f, 5).alias("headsign"),
-        direction.alias("direction_id"),
-        field(f, 7).alias("departure_time"),
-        departure_hour(field(f, 7)).alias("hour"),
-        pickup.alias("pickup_type"),
-    )
+    return parsed.select("file_name", "line_no", "value", kind.alias("kind"), *DEPARTURE_COLUMNS[2:])
 
 
 def departures(lines: DataFrame) -> DataFrame:
