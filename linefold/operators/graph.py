@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linefold.session import shared_dir
 
-CHECKPOINT_EVERY = 4
+CHECKPOINT_EVERY = 8
 
 
 def stations(departures: DataFrame) -> DataFrame:
@@ -115,53 +115,92 @@ def page_rank(
     nodes: DataFrame,
     links: DataFrame,
     damping: float = 0.85,
-    relative_tolerance: float = 1e-6,
-    max_iterations: int = 1000,
+    relative_tolerance: float = 5e-5,
+    max_iterations: int = 2000,
+    steps_per_check: int = 20,
 ) -> DataFrame:
     """station, rank: the stationary damped random walk over directed links.
 
-    r(v) = (1-d)/N + d * (sum over u->v of r(u)/out(u) + dangling mass / N),
-    iterated from the uniform vector. The L1 error after an iteration is at
-    most d/(1-d) times the L1 change, so iteration stops once that bound is
-    below ``relative_tolerance`` times the smallest possible rank (1-d)/N.
+    r(v) = (1-d)/N + d * (sum over u->v of r(u)/out(u) + m/N), where m is the
+    rank held by stations without outgoing links. Iterated from the uniform
+    vector.
+
+    Each rank is kept as a per-station part p(v) plus one shared part c held
+    by a virtual node (key NULL): r(v) = p(v) + c. One step is a single join
+    of a static weighted edge table with the previous state and one
+    aggregate:
+
+    * p'(v) = d * (sum over u->v of p(u)/out(u) + c * s(v)), where
+      s(v) = sum over u->v of 1/out(u) is precomputed;
+    * c' = (1-d)/N + d/N * (sum of p over dangling stations + D * c).
+
+    Because every step reads the previous state once, ``steps_per_check``
+    steps run as one Spark job. After each such run the state is
+    checkpointed and the L1 change of the last step is bounded; the L1
+    error is at most d/(1-d) times that change, so iteration stops once the
+    bound is below ``relative_tolerance`` times the smallest possible rank.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
-    nodes = nodes.checkpoint(eager=True)
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("station", F.lit(None).cast("double").alias("rank"))
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    weighted = links.join(out_deg, "src").select("src", "dst", (1.0 / F.col("_out")).alias("_w")).checkpoint(eager=True)
-    dangling_nodes = nodes.join(out_deg.withColumnRenamed("src", "station"), "station", "left_anti").select(
-        "station", F.lit(True).alias("_dangling")
+    flags = (
+        nodes.join(out_deg.withColumnRenamed("src", "station"), "station", "left")
+        .select("station", F.col("_out").isNull().alias("_dangling"))
+        .checkpoint(eager=True)
     )
-    flags = nodes.join(dangling_nodes, "station", "left").select(
-        "station", F.coalesce("_dangling", F.lit(False)).alias("_dangling")
-    ).checkpoint(eager=True)
-    ranks = flags.select("station", "_dangling", F.lit(1.0 / n).alias("rank"))
-    dangling_mass = flags.agg(F.sum(F.col("_dangling").cast("int"))).first()[0] / n
-    stop_at = relative_tolerance * (1 - damping) / n * (1 - damping) / damping
-    for i in range(1, max_iterations + 1):
-        contrib = (
-            weighted.join(ranks.select(F.col("station").alias("src"), "rank"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in"))
+    n, n_dangling = flags.agg(F.count(F.lit(1)), F.count_if("_dangling")).first()
+    if n == 0:
+        return flags.select("station", F.lit(None).cast("double").alias("rank"))
+    shared = F.lit(None).cast("string")
+    one = spark.range(1)
+    link_w = links.join(out_deg, "src").select("src", "dst", (1.0 / F.col("_out")).alias("_w"))
+    inflow = link_w.groupBy("dst").agg(F.sum("_w").alias("_w"))
+    edges = (
+        link_w.select("src", "dst", "_w", F.lit(False).alias("_self"))
+        .unionByName(inflow.select(shared.alias("src"), "dst", "_w", F.lit(False).alias("_self")))
+        .unionByName(
+            flags.where("_dangling").select(
+                F.col("station").alias("src"), shared.alias("dst"), F.lit(1.0).alias("_w"), F.lit(False).alias("_self")
+            )
         )
-        base = (1 - damping) / n + damping * dangling_mass / n
-        new = (
-            ranks.join(contrib, ranks.station == contrib.dst, "left")
-            .select(
-                "station",
-                "_dangling",
-                (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-                F.abs(F.lit(base) + damping * F.coalesce("_in", F.lit(0.0)) - F.col("rank")).alias("_change"),
+        .unionByName(one.select(shared.alias("src"), shared.alias("dst"), F.lit(float(n_dangling)).alias("_w"),
+                                F.lit(False).alias("_self")))
+        # Self rows carry each node's previous value for the change measure.
+        .unionByName(flags.select(F.col("station").alias("src"), F.col("station").alias("dst"),
+                                  F.lit(0.0).alias("_w"), F.lit(True).alias("_self")))
+        .unionByName(one.select(shared.alias("src"), shared.alias("dst"), F.lit(0.0).alias("_w"),
+                                F.lit(True).alias("_self")))
+        .checkpoint(eager=True)
+    )
+    state = flags.select("station", F.lit(1.0 / n).alias("value")).unionByName(
+        one.select(shared.alias("station"), F.lit(0.0).alias("value"))
+    )
+    stop_at = relative_tolerance * (1 - damping) / n * (1 - damping) / damping
+    is_shared = F.col("station").isNull()
+    for step in range(1, max_iterations + 1):
+        prev = state.select(F.col("station").alias("_src"), "value")
+        summed = (
+            edges.join(prev, edges.src.eqNullSafe(prev._src))
+            .groupBy(F.col("dst").alias("station"))
+            .agg(
+                F.sum(F.col("_w") * F.col("value")).alias("_in"),
+                F.max(F.when(F.col("_self"), F.col("value"))).alias("_old"),
             )
-            .checkpoint(eager=True)
         )
-        change, mass = new.agg(F.sum("_change"), F.sum(F.when(F.col("_dangling"), F.col("rank")))).first()
-        ranks = new.drop("_change")
-        dangling_mass = mass or 0.0
-        if change < stop_at:
+        value = F.when(is_shared, F.lit((1 - damping) / n) + (damping / n) * F.col("_in")).otherwise(
+            damping * F.col("_in")
+        )
+        stepped = summed.select("station", value.alias("value"), "_old")
+        if step % steps_per_check and step < max_iterations:
+            state = stepped.select("station", "value")
+            continue
+        stepped = stepped.checkpoint(eager=True)
+        dp, dc = stepped.agg(
+            F.sum(F.when(~is_shared, F.abs(F.col("value") - F.col("_old")))),
+            F.max(F.when(is_shared, F.col("value") - F.col("_old"))),
+        ).first()
+        state = stepped.select("station", "value")
+        if (dp or 0.0) + n * abs(dc or 0.0) < stop_at:
             break
-    return ranks.select("station", "rank")
+    c = state.where(is_shared).first()["value"]
+    return state.where(~is_shared).select("station", (F.col("value") + F.lit(c)).alias("rank"))

@@ -33,6 +33,7 @@ def build_session(
     app_name: str = "linefold",
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
+    driver_memory: str | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings above.
 
@@ -45,6 +46,8 @@ def build_session(
     settings = dict(DEFAULT_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        settings["spark.driver.memory"] = driver_memory
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
