@@ -1,0 +1,76 @@
+"""Result tables kept current by streaming queries.
+
+A table written by a stream is a folder of attempt folders
+``v=<n>.<attempt>``, one per micro-batch ``n`` and write attempt. Every write
+goes to a fresh attempt folder and nothing is ever deleted; a write counts once
+Spark's ``_SUCCESS`` marker exists. Because a replayed micro-batch recomputes
+exactly the same rows, readers may take any committed attempt of a version
+(the last by name).
+
+* A *snapshot* table holds the whole table in every version; readers take the
+  newest version.
+* A *log* table holds one batch's rows per version; readers take one attempt
+  of every version.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+VERSION_PREFIX = "v="
+
+
+def write_version(df: DataFrame, table: str, version: int) -> str:
+    """Write ``df`` as a new attempt of version ``version`` of ``table``."""
+    path = f"{table.rstrip('/')}/{VERSION_PREFIX}{version:012d}.{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def _hadoop(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def committed(spark: SparkSession, table: str) -> dict[int, str]:
+    """Version number -> path of one committed attempt."""
+    fs, root, jvm = _hadoop(spark, table)
+    if not fs.exists(root):
+        return {}
+    chosen: dict[int, str] = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        version = int(name[len(VERSION_PREFIX):].split(".", 1)[0])
+        path = status.getPath().toString()
+        if version not in chosen or path > chosen[version]:
+            chosen[version] = path
+    return chosen
+
+
+def latest_version(spark: SparkSession, table: str, below: int | None = None) -> int | None:
+    versions = [v for v in committed(spark, table) if below is None or v < below]
+    return max(versions) if versions else None
+
+
+def read_latest(spark: SparkSession, table: str, schema: str, below: int | None = None) -> DataFrame:
+    """Newest committed snapshot (strictly below version ``below`` if given);
+    an empty table of ``schema`` before the first commit."""
+    versions = {v: p for v, p in committed(spark, table).items() if below is None or v < below}
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(versions[max(versions)])
+
+
+def read_log(spark: SparkSession, table: str, schema: str, below: int | None = None) -> DataFrame:
+    """All committed batches of a log table (one attempt each)."""
+    paths = [p for v, p in sorted(committed(spark, table).items()) if below is None or v < below]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
