@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linefold.plans import tables
 from linefold.session import new_run_id, work_path
@@ -18,10 +19,11 @@ from linefold.sources import shop, tbl, timetable
 REJECT_COLUMNS = ["file_name", "line_no", "value"]
 
 
-def write_split_by_kind(classified: DataFrame, typed_columns: list[str], path: str) -> str:
+def write_split_by_kind(classified: DataFrame, typed_columns: list[str], path: str) -> StructType:
     """Write valid and invalid lines of a classified line table in one pass.
 
     Valid lines keep their typed columns; invalid lines keep their raw text.
+    Returns the written schema; read a part back with :func:`read_kind`.
     """
     carry = [c for c in typed_columns if c not in ("file_name", "line_no")]
     extra = [c for c in ("source",) if c in classified.columns and c not in carry]
@@ -34,28 +36,31 @@ def write_split_by_kind(classified: DataFrame, typed_columns: list[str], path: s
         "kind",
     )
     out.write.mode("errorifexists").partitionBy("kind").parquet(path)
-    return path
+    return out.schema
 
 
-def _read_kind(spark: SparkSession, path: str, kind: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{path}/kind={kind}").select(*columns)
+def read_kind(spark: SparkSession, path: str, schema: StructType, kind: str, columns: list[str]) -> DataFrame:
+    """One part of a folder written by :func:`write_split_by_kind`; empty
+    when no line of that kind exists. The filter on the partition column
+    reads only that part."""
+    return spark.read.schema(schema).parquet(path).where(F.col("kind") == kind).select(*columns)
 
 
 def ingest_timetable_lines(spark: SparkSession, lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Write typed departures and the timetable quarantine; return both."""
-    write_split_by_kind(timetable.classify_timetable(lines), timetable.DEPARTURE_COLUMNS, path)
+    schema = write_split_by_kind(timetable.classify_timetable(lines), timetable.DEPARTURE_COLUMNS, path)
     return (
-        _read_kind(spark, path, "valid", timetable.DEPARTURE_COLUMNS),
-        _read_kind(spark, path, "invalid", REJECT_COLUMNS),
+        read_kind(spark, path, schema, "valid", timetable.DEPARTURE_COLUMNS),
+        read_kind(spark, path, schema, "invalid", REJECT_COLUMNS),
     )
 
 
 def ingest_shop_lines(spark: SparkSession, lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Write typed sales rows and the shop quarantine; return both."""
-    write_split_by_kind(shop.classify_shop(lines), shop.SALES_COLUMNS, path)
+    schema = write_split_by_kind(shop.classify_shop(lines), shop.SALES_COLUMNS, path)
     return (
-        _read_kind(spark, path, "valid", shop.SALES_COLUMNS),
-        _read_kind(spark, path, "invalid", REJECT_COLUMNS),
+        read_kind(spark, path, schema, "valid", shop.SALES_COLUMNS),
+        read_kind(spark, path, schema, "invalid", REJECT_COLUMNS),
     )
 
 
@@ -96,8 +101,8 @@ def decode_legacy_shop_export(spark: SparkSession, folder: str, encoding: str =
     current export; its quarantine holds the decoded text."""
     path = work_path(spark, "decode_legacy_shop_export", new_run_id())
     decoded = tables.legacy_lines(spark, folder, encoding)
-    write_split_by_kind(shop.classify_shop(decoded), LEGACY_COLUMNS, path)
-    return _read_kind(spark, path, "valid", LEGACY_COLUMNS)
+    schema = write_split_by_kind(shop.classify_shop(decoded), LEGACY_COLUMNS, path)
+    return read_kind(spark, path, schema, "valid", LEGACY_COLUMNS)
 
 
 def lenient_shop_rows(spark: SparkSession, folder: str) -> DataFrame:

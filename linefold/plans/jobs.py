@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from linefold.functions.labels import double_text, line_hour_label
 from linefold.operators import joins, ranking, sales, transit, words
 from linefold.plans import tables
-from linefold.plans.ingest import ingest_shop_lines, ingest_timetable_lines, write_split_by_kind
+from linefold.plans.ingest import ingest_shop_lines, ingest_timetable_lines, read_kind, write_split_by_kind
 from linefold.session import new_run_id, work_path
 from linefold.sources import lines as line_io
 from linefold.sources import tbl, textio
@@ -142,13 +142,15 @@ def run_customer_order_totals(
         "kind", F.when(F.col("valid"), "valid").otherwise("invalid")
     )
     cust_cols = ["file_name", "line_no"] + tbl.CUSTOMER_COLUMNS + ["line_text"]
-    write_split_by_kind(cust_kind.withColumn("line_text", F.col("value")), cust_cols, f"{ingest}/customers")
-    write_split_by_kind(order_kind, tbl.ORDER_COLUMNS, f"{ingest}/orders")
-    valid_customers = (
-        spark.read.parquet(f"{ingest}/customers/kind=valid").drop("value").withColumnRenamed("line_text", "value")
+    cust_schema = write_split_by_kind(
+        cust_kind.withColumn("line_text", F.col("value")), cust_cols, f"{ingest}/customers"
+    )
+    order_schema = write_split_by_kind(order_kind, tbl.ORDER_COLUMNS, f"{ingest}/orders")
+    valid_customers = read_kind(spark, f"{ingest}/customers", cust_schema, "valid", cust_cols).withColumnRenamed(
+        "line_text", "value"
     )
     customers = tbl.pick_customer_per_key(valid_customers)
-    orders = spark.read.parquet(f"{ingest}/orders/kind=valid")
+    orders = read_kind(spark, f"{ingest}/orders", order_schema, "valid", tbl.ORDER_COLUMNS)
     totals = joins.customer_order_totals(customers, orders, "left")
     textio.write_lines(totals, textio.key_value_line(F.col("name"), double_text(F.col("total"))), out)
     return totals
