@@ -172,3 +172,26 @@ def ingest_file_summary(spark: SparkSession, folder: str) -> DataFrame:
         tables.lines(spark, folder, tables.SHOP),
         tables.lines(spark, folder, tables.TBL),
     )
+
+
+# DuckDB SQL stating each query's result over the line tables.
+
+INGEST_TIMETABLE_SQL = tables.DEPARTURES_SQL
+TIMETABLE_REJECTS_SQL = f"SELECT file_name, line_no, value FROM ({tables.TIMETABLE_KINDS_SQL}) WHERE kind = 'invalid'"
+INGEST_SHOP_EXPORTS_SQL = f"SELECT * EXCLUDE (ship_date_text) FROM ({tables.SALES_SQL})"
+SHOP_EXPORT_REJECTS_SQL = f"SELECT file_name, line_no, value FROM ({tables.SHOP_KINDS_SQL}) WHERE kind = 'invalid'"
+ROUTE_TBL_FILES_SQL = tables.ROUTED_TBL_SQL
+INGEST_CUSTOMER_TBL_SQL = tables.CUSTOMERS_SQL
+INGEST_ORDER_TBL_SQL = tables.ORDER_LINES_SQL
+TBL_REJECTS_SQL = f"SELECT file_name, line_no, source, value FROM ({tables.TBL_KINDS_SQL}) WHERE NOT valid"
+INGEST_FILE_SUMMARY_SQL = f"""
+SELECT source, file_name, count(*) AS n_lines, count(*) FILTER (WHERE kind = 'blank') AS n_blank,
+       count(*) FILTER (WHERE kind = 'header') AS n_header, count(*) FILTER (WHERE kind = 'valid') AS n_valid,
+       count(*) FILTER (WHERE kind = 'invalid') AS n_invalid
+FROM (
+  SELECT 'timetable' AS source, file_name, kind FROM ({tables.TIMETABLE_KINDS_SQL})
+  UNION ALL SELECT 'shop', file_name, kind FROM ({tables.SHOP_KINDS_SQL})
+  UNION ALL SELECT 'tbl', file_name, CASE WHEN valid THEN 'valid' ELSE 'invalid' END FROM ({tables.TBL_KINDS_SQL})
+)
+GROUP BY source, file_name
+"""

@@ -74,3 +74,71 @@ def approx_profit_quantiles_by_category(spark: SparkSession, folder: str) -> Dat
     return sketches.approx_quantiles_by(
         tables.sales(spark, folder), "category", "profit", [0.5, 0.9, 0.99], ["p50", "p90", "p99"]
     )
+
+
+# DuckDB SQL stating each query's result over the line tables.
+
+_S = tables.SALES_SQL
+NET_PROFIT_BY_CUSTOMER_SQL = (
+    f"SELECT customer_id, CAST(sum(profit) AS DOUBLE) AS net_profit, count(*) AS n_lines FROM ({_S}) GROUP BY customer_id"
+)
+ABS_PROFIT_BY_CUSTOMER_SQL = (
+    f"SELECT customer_id, CAST(sum(abs(profit)) AS DOUBLE) AS abs_profit FROM ({_S}) GROUP BY customer_id"
+)
+ABS_PROFIT_BY_DATE_STATE_SQL = (
+    f"SELECT order_date, state, CAST(sum(abs(profit)) AS DOUBLE) AS abs_profit FROM ({_S}) GROUP BY order_date, state"
+)
+ABS_PROFIT_BY_DATE_CATEGORY_SQL = (
+    f"SELECT order_date, category, CAST(sum(abs(profit)) AS DOUBLE) AS abs_profit FROM ({_S}) "
+    "GROUP BY order_date, category"
+)
+DISTINCT_PRODUCTS_PER_ORDER_SQL = (
+    f"SELECT order_id, count(DISTINCT product_id) AS n_products FROM ({_S}) GROUP BY order_id"
+)
+QUANTITY_PER_ORDER_SQL = f"SELECT order_id, CAST(sum(quantity) AS BIGINT) AS quantity FROM ({_S}) GROUP BY order_id"
+DISTINCT_CUSTOMER_NAMES_SQL = f"SELECT DISTINCT customer_name FROM ({_S})"
+ORDER_SUMMARY_SQL = f"""
+SELECT order_id, min(order_date) AS order_date, min(customer_id) AS customer_id, count(*) AS n_lines,
+       count(DISTINCT product_id) AS n_products, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(sum(abs(profit)) AS DOUBLE) AS abs_profit, CAST(sum(profit) AS DOUBLE) AS net_profit
+FROM ({_S}) GROUP BY order_id
+"""
+CONCAT_ROWS_BY_SHIP_DATE_SQL = f"""
+SELECT ship_date, count(*) AS n,
+       string_agg(order_id || ',' || customer_id || ',' || product_id, ';'
+                  ORDER BY order_id || ',' || customer_id || ',' || product_id) AS records
+FROM ({_S}) GROUP BY ship_date
+"""
+SALES_BY_SHIP_DATE_DESC_SQL = f"""
+SELECT row_id, order_id, ship_date,
+       row_number() OVER (ORDER BY ship_date DESC, row_id, file_name, line_no) AS position
+FROM ({_S})
+"""
+SHIP_DATE_TEXT_KEY_SQL = f"""
+SELECT DISTINCT ship_date_text,
+       split_part(ship_date_text, '/', 3) || '/' || split_part(ship_date_text, '/', 1) || '/'
+         || split_part(ship_date_text, '/', 2) AS date_key,
+       ship_date
+FROM ({_S})
+"""
+CUSTOMER_PROFITS_SQL = f"""
+SELECT customer_id, customer_name, CAST(sum(abs(profit)) AS DOUBLE) AS abs_profit, sum(abs(profit)) AS exact
+FROM ({_S}) GROUP BY customer_id, customer_name
+"""
+CUSTOMERS_BY_ABS_PROFIT_SQL = f"""
+SELECT customer_id, customer_name, abs_profit,
+       row_number() OVER (ORDER BY abs_profit DESC, customer_id, customer_name) AS position
+FROM ({CUSTOMER_PROFITS_SQL})
+"""
+TOP_K_CUSTOMERS_BY_ABS_PROFIT_SQL = f"""
+SELECT customer_id, customer_name, abs_profit,
+       row_number() OVER (ORDER BY exact DESC, customer_id, customer_name) AS position
+FROM ({CUSTOMER_PROFITS_SQL}) QUALIFY position <= 10
+"""
+BOTTOM_K_CUSTOMERS_SQL = f"""
+SELECT customer_id, customer_name, abs_profit,
+       row_number() OVER (ORDER BY abs_profit DESC, customer_id, customer_name) AS position
+FROM ({CUSTOMER_PROFITS_SQL})
+WHERE abs_profit IN (SELECT DISTINCT abs_profit FROM ({CUSTOMER_PROFITS_SQL}) ORDER BY abs_profit LIMIT 10)
+"""
+RELOAD_SAVED_PROFITS_SQL = f"SELECT customer_id, customer_name, abs_profit FROM ({CUSTOMER_PROFITS_SQL})"

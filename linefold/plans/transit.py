@@ -77,3 +77,48 @@ def departure_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
     is_patch = F.substring_index(F.col("file_name"), "/", -1).startswith("late_patch")
     base = dep.where(~is_patch)
     return learn.departure_count_forecast(base, dep)
+
+
+# DuckDB SQL stating each query's result over the line tables.
+
+_BAND = "CASE WHEN {x} <= 8 THEN 'faible' WHEN {x} <= 18 THEN 'moyen' WHEN {x} > 18 THEN 'fort' END"
+_MODE = "CASE WHEN line <= 4 THEN 'tram' ELSE 'bus' END"
+
+LINE_HOUR_COUNTS_SQL = f"SELECT line, hour, count(*) AS n FROM ({tables.DEPARTURES_SQL}) GROUP BY line, hour"
+ALL_STATION_LINE_HOUR_COUNTS_SQL = (
+    f"SELECT station, line, hour, count(*) AS n FROM ({tables.DEPARTURES_SQL}) GROUP BY station, line, hour"
+)
+STATION_COUNTS_SQL = f"SELECT station, count(*) AS n FROM ({tables.DEPARTURES_SQL}) GROUP BY station"
+STATION_COUNTS_BY_MODE_SQL = (
+    f"SELECT station, {_MODE} AS mode, count(*) AS n FROM ({tables.DEPARTURES_SQL}) GROUP BY station, mode"
+)
+STATION_HOUR_TRAFFIC_REPORT_SQL = f"""
+SELECT station, hour, n, tram_n, bus_n, {_BAND.format(x='n')} AS band, {_BAND.format(x='n // 2')} AS direction_band,
+       {_BAND.format(x='nullif(tram_n, 0)')} AS tram_band, {_BAND.format(x='nullif(bus_n, 0)')} AS bus_band
+FROM (SELECT station, hour, count(*) AS n, count(*) FILTER (WHERE line <= 4) AS tram_n,
+             count(*) FILTER (WHERE line > 4) AS bus_n
+      FROM ({tables.DEPARTURES_SQL}) GROUP BY station, hour)
+"""
+TRAFFIC_BAND_PER_DIRECTION_SQL = (
+    f"SELECT station, hour, n, direction_band AS band FROM ({STATION_HOUR_TRAFFIC_REPORT_SQL})"
+)
+TRAFFIC_BAND_BY_MODE_SQL = (
+    f"SELECT station, hour, tram_n, bus_n, tram_band, bus_band FROM ({STATION_HOUR_TRAFFIC_REPORT_SQL})"
+)
+MODE_HOUR_COUNTS_SQL = f"""
+SELECT {_MODE} AS mode, hour, count(*) AS n, count(DISTINCT station) AS n_stations, count(DISTINCT course) AS n_courses
+FROM ({tables.DEPARTURES_SQL}) GROUP BY mode, hour
+"""
+_TOP_STATIONS = """
+SELECT station, n, row_number() OVER (ORDER BY n DESC, station) AS position
+FROM (SELECT station, count(*) AS n FROM ({dep}) {where} GROUP BY station)
+QUALIFY position <= 10
+"""
+TOP_K_TRAM_STATIONS_SQL = _TOP_STATIONS.format(dep=tables.DEPARTURES_SQL, where="WHERE line <= 4")
+TOP_K_BUS_STATIONS_SQL = _TOP_STATIONS.format(dep=tables.DEPARTURES_SQL, where="WHERE line > 4")
+TOP_STATIONS_SQL = _TOP_STATIONS.format(dep=tables.DEPARTURES_SQL, where="")
+TRAFFIC_BAND_SQL = f"SELECT station, hour, n, band FROM ({STATION_HOUR_TRAFFIC_REPORT_SQL})"
+STATION_LINE_HOUR_COUNTS_SQL = (
+    f"SELECT line, hour, count(*) AS n FROM ({tables.DEPARTURES_SQL}) "
+    f"WHERE station = '{HUB_STATION}' GROUP BY line, hour"
+)

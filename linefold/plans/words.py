@@ -31,3 +31,13 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_hitter_words(spark: SparkSession, folder: str, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
     """Words holding at least a phi share of tokens, counts within eps*N."""
     return sketches.heavy_hitters(words.token_rows(tables.prose(spark, folder)), phi, eps)
+
+
+# DuckDB SQL stating each query's result over the line tables.
+
+WORD_COUNT_SQL = f"SELECT word, count(*) AS n FROM ({tables.TOKENS_SQL}) GROUP BY word"
+FREQUENT_WORDS_SQL = f"SELECT word, n FROM ({WORD_COUNT_SQL}) WHERE n >= 2"
+TOP_K_WORDS_SQL = f"""
+SELECT word, n, row_number() OVER (ORDER BY n DESC, word) AS position FROM ({WORD_COUNT_SQL}) QUALIFY position <= 10
+"""
+WORDS_SORTED_BYTEWISE_SQL = f"SELECT word, n, row_number() OVER (ORDER BY word) AS position FROM ({WORD_COUNT_SQL})"
