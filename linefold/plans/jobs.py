@@ -33,11 +33,12 @@ DEFAULT_STATION = "PORTE DU LEVANT"
 
 
 def read_input(spark: SparkSession, path: str, input_format: str = "lines", encoding: str = "UTF-8") -> DataFrame:
-    """Lines of a program's input: a Parquet line table or a text folder."""
+    """Lines of a program's input: a Parquet line table or a text folder,
+    spread over the cores when stored in few splits."""
     if input_format == "lines":
-        return line_io.read_line_table(spark, path)
+        return line_io.spread(line_io.read_line_table(spark, path))
     if input_format == "text":
-        return line_io.read_text_files(spark, path, encoding)
+        return line_io.spread(line_io.read_text_files(spark, path, encoding))
     raise ValueError("input_format must be 'lines' or 'text'")
 
 
