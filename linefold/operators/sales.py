@@ -129,3 +129,19 @@ def combined_profit_by_customer(current: DataFrame, legacy: DataFrame) -> DataFr
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("_legacy").cast("bigint").alias("n_legacy"),
     )
+
+
+def late_rows_by_delivery_month(sales: DataFrame) -> DataFrame:
+    """Per delivery folder month (the ``yyyy-mm`` folder of the file), how many
+    valid lines it holds and how many belong to an earlier order month, with
+    the largest delay in months."""
+    folder_month = F.regexp_extract(F.col("file_name"), r"([0-9]{4}-[0-9]{2})/[^/]*$", 1)
+    delivered = F.to_date(F.concat(folder_month, F.lit("-01")))
+    ordered = F.trunc(F.col("order_date"), "month")
+    delay = F.months_between(delivered, ordered).cast("int")
+    rows = sales.where(folder_month != "").select(folder_month.alias("delivery_month"), delay.alias("_delay"))
+    return rows.groupBy("delivery_month").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("_delay") > 0).cast("bigint").alias("n_late"),
+        F.greatest(F.max("_delay"), F.lit(0)).alias("max_delay_months"),
+    )

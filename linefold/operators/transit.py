@@ -126,3 +126,38 @@ def top_k_stations(departures: DataFrame, k: int = 10, mode: str | None = None)
 
 def top_stations_from_counts(counts: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, [F.desc("n"), F.asc("station")], k).select("station", "n", "position")
+
+
+def time_of_day_seconds(time_text):
+    """Seconds since the start of the service day for 'H:MM:SS' text; hours
+    past 23 stay as written (25:10:00 is 90600). NULL when malformed."""
+    parts = F.split(time_text, ":", -1)
+    h, m, s = (F.try_element_at(parts, F.lit(i)).try_cast("int") for i in (1, 2, 3))
+    ok = (F.size(parts) == 3) & (m < 60) & (s < 60)
+    return F.when(ok, h * 3600 + m * 60 + s)
+
+
+def station_pair_travel_time(departures: DataFrame) -> DataFrame:
+    """Scheduled minutes between consecutive stops of a course, per line and
+    station pair: number of trips, shortest, mean and longest run.
+
+    Repeated lines are de-duplicated first; pairs are joined on course and
+    neighbouring stop numbers, so the join key is near-unique.
+    """
+    stops = departures.select(
+        "course", "stop_sequence", "station", "line", time_of_day_seconds(F.col("departure_time")).alias("_t")
+    ).distinct()
+    a = stops.select("course", F.col("stop_sequence").alias("_seq"), "line",
+                     F.col("station").alias("from_station"), F.col("_t").alias("_t0"))
+    b = stops.select("course", (F.col("stop_sequence") - 1).alias("_seq"), F.col("line").alias("_line"),
+                     F.col("station").alias("to_station"), F.col("_t").alias("_t1"))
+    runs = a.join(b, ["course", "_seq"]).where(
+        (F.col("line") == F.col("_line")) & F.col("_t0").isNotNull() & F.col("_t1").isNotNull()
+    )
+    minutes = (F.col("_t1") - F.col("_t0")) / 60.0
+    return runs.groupBy("line", "from_station", "to_station").agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.min(minutes).alias("min_minutes"),
+        F.avg(minutes).alias("avg_minutes"),
+        F.max(minutes).alias("max_minutes"),
+    )

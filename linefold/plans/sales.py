@@ -66,6 +66,11 @@ def combined_abs_profit_by_customer(spark: SparkSession, folder: str) -> DataFra
     return ops.combined_profit_by_customer(tables.sales(spark, folder), tables.legacy_sales(spark, folder))
 
 
+def late_rows_by_delivery_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid lines per delivery month folder and how many arrived late."""
+    return ops.late_rows_by_delivery_month(tables.sales(spark, folder))
+
+
 def approx_distinct_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_distinct_by(tables.sales(spark, folder), ["state"], "customer_id", "n_customers_est", 0.01)
 
@@ -142,3 +147,15 @@ FROM ({CUSTOMER_PROFITS_SQL})
 WHERE abs_profit IN (SELECT DISTINCT abs_profit FROM ({CUSTOMER_PROFITS_SQL}) ORDER BY abs_profit LIMIT 10)
 """
 RELOAD_SAVED_PROFITS_SQL = f"SELECT customer_id, customer_name, abs_profit FROM ({CUSTOMER_PROFITS_SQL})"
+LATE_ROWS_BY_DELIVERY_MONTH_SQL = f"""
+SELECT delivery_month, count(*) AS n_lines, count(*) FILTER (WHERE delay > 0) AS n_late,
+       greatest(max(delay), 0) AS max_delay_months
+FROM (
+  SELECT regexp_extract(file_name, '([0-9]{{4}}-[0-9]{{2}})/[^/]*$', 1) AS delivery_month,
+         date_diff('month', date_trunc('month', order_date),
+                   CAST(regexp_extract(file_name, '([0-9]{{4}}-[0-9]{{2}})/[^/]*$', 1) || '-01' AS DATE)) AS delay
+  FROM ({_S})
+  WHERE regexp_extract(file_name, '([0-9]{{4}}-[0-9]{{2}})/[^/]*$', 1) <> ''
+)
+GROUP BY delivery_month
+"""

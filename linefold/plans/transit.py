@@ -51,6 +51,11 @@ def top_k_bus_stations(spark: SparkSession, folder: str, k: int = 10) -> DataFra
     return transit.top_k_stations(tables.departures(spark, folder), k, mode="bus")
 
 
+def station_pair_travel_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled minutes between consecutive stations per line."""
+    return transit.station_pair_travel_time(tables.departures(spark, folder))
+
+
 def station_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected parts of the network of consecutive stops."""
     dep = tables.departures(spark, folder)
@@ -122,3 +127,22 @@ STATION_LINE_HOUR_COUNTS_SQL = (
     f"SELECT line, hour, count(*) AS n FROM ({tables.DEPARTURES_SQL}) "
     f"WHERE station = '{HUB_STATION}' GROUP BY line, hour"
 )
+
+STATION_PAIR_TRAVEL_TIME_SQL = f"""
+WITH stops AS (
+  SELECT DISTINCT course, stop_sequence, station, line,
+         CASE WHEN len(string_split(departure_time, ':')) = 3
+               AND try_cast(string_split(departure_time, ':')[2] AS INTEGER) < 60
+               AND try_cast(string_split(departure_time, ':')[3] AS INTEGER) < 60
+              THEN try_cast(string_split(departure_time, ':')[1] AS INTEGER) * 3600
+                 + try_cast(string_split(departure_time, ':')[2] AS INTEGER) * 60
+                 + try_cast(string_split(departure_time, ':')[3] AS INTEGER) END AS t
+  FROM ({tables.DEPARTURES_SQL})
+)
+SELECT a.line, a.station AS from_station, b.station AS to_station, count(*) AS n_trips,
+       min((b.t - a.t) / 60.0) AS min_minutes, avg((b.t - a.t) / 60.0) AS avg_minutes,
+       max((b.t - a.t) / 60.0) AS max_minutes
+FROM stops a JOIN stops b ON a.course = b.course AND b.stop_sequence = a.stop_sequence + 1 AND a.line = b.line
+WHERE a.t IS NOT NULL AND b.t IS NOT NULL
+GROUP BY a.line, a.station, b.station
+"""

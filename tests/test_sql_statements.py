@@ -59,6 +59,8 @@ CASES = [
     (transit.mode_hour_counts, transit.MODE_HOUR_COUNTS_SQL),
     (transit.top_k_tram_stations, transit.TOP_K_TRAM_STATIONS_SQL),
     (transit.top_k_bus_stations, transit.TOP_K_BUS_STATIONS_SQL),
+    (transit.station_pair_travel_time, transit.STATION_PAIR_TRAVEL_TIME_SQL),
+    (sales.late_rows_by_delivery_month, sales.LATE_ROWS_BY_DELIVERY_MONTH_SQL),
 ]
 
 
