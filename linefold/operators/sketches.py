@@ -30,8 +30,12 @@ def approx_distinct_by(df: DataFrame, keys: list[str], column: str, name: str, r
     return df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).cast("bigint").alias(name))
 
 
-def approx_distinct_total(df: DataFrame, column: str, rsd: float = 0.004) -> DataFrame:
-    """One row: exact row count (``n_tokens``) and distinct estimate."""
+def approx_distinct_total(df: DataFrame, column: str, rsd: float = 0.005) -> DataFrame:
+    """One row: exact row count (``n_tokens``) and distinct estimate.
+
+    rsd 0.005 gives 2^16 registers, a standard error near 0.4%; the sketch
+    costs the same whatever the number of rows.
+    """
     return df.agg(
         F.count(F.lit(1)).alias("n_tokens"),
         F.approx_count_distinct(column, rsd).cast("bigint").alias("n_distinct_est"),
