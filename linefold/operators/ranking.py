@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,12 +46,15 @@ def top_k(df: DataFrame, order_by: Sequence[Column | str], k: int, position_col:
 
 
 def clamp_k(k) -> int:
-    """Validate a k parameter: a non-integer is an error, k <= 0 means 1."""
+    """Validate a k parameter: a non-integer is an error, k <= 0 means 1
+    (with a warning)."""
     if isinstance(k, bool) or not isinstance(k, int):
         if isinstance(k, str) and k.strip().lstrip("+-").isdigit():
             k = int(k)
         else:
             raise TypeError(f"k must be an integer, got {k!r}")
+    if k < 1:
+        warnings.warn(f"k={k} is not positive; using k=1", stacklevel=2)
     return max(1, k)
 
 
@@ -72,9 +76,9 @@ def _sort_key(orders: Sequence[Column]) -> Column:
     return F.struct(*[c.alias(f"k{i}") for i, c in enumerate(orders)])
 
 
-def _range_index(key: Column, bounds: list, n_steps: int) -> Column:
+def _range_index(key: Column, bounds: list[Column], n_steps: int) -> Column:
     """Number of boundaries <= key, by binary search over a literal array."""
-    arr = F.array(*[F.lit(b) if not isinstance(b, Column) else b for b in bounds])
+    arr = F.array(*bounds)
     n = len(bounds)
     init = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
 

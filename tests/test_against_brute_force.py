@@ -51,8 +51,7 @@ def test_word_count(spark, folder):
 
 def test_top_k_words(spark, folder):
     expected = brute.top_k(Counter(prose_tokens(folder)).items(), 10)
-    assert rows(words.top_k_words(spark, folder), ["word", "n", "position"]) == expected or \
-        sorted(rows(words.top_k_words(spark, folder), ["word", "n", "position"]), key=lambda r: r[2]) == expected
+    assert sorted(rows(words.top_k_words(spark, folder), ["word", "n", "position"]), key=lambda r: r[2]) == expected
 
 
 def test_words_sorted_bytewise(spark, folder):
@@ -219,8 +218,7 @@ def test_customer_sorts(spark, folder):
     smallest = sorted({v for v in customer_groups(s).values()})[:10]
     tail = [(cid, name, v) for (cid, name), v in ordered if v in smallest]
     same(rows(jobs.bottom_k_customers_job(spark, folder), cols), [(c, n, float(v), i + 1) for i, (c, n, v) in enumerate(tail)])
-    same(rows(sales.customer_name_profits_roundtrip(spark, folder)) if hasattr(sales, "customer_name_profits_roundtrip")
-         else rows(jobs.reload_saved_profits(spark, folder)), [(c, n, float(v)) for (c, n), v in customer_groups(s).items()])
+    same(rows(jobs.reload_saved_profits(spark, folder)), [(c, n, float(v)) for (c, n), v in customer_groups(s).items()])
 
 
 def test_distinct_names(spark, folder):
