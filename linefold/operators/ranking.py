@@ -119,7 +119,8 @@ def with_position(
     Small inputs (at most ``single_task_max_rows``, counted first) are
     numbered by one window. Larger inputs are checkpointed to the shared
     folder, cut into key ranges at boundaries taken from a bounded sample,
-    numbered per range and offset by the sizes of earlier ranges.
+    numbered per range and offset by the sizes of earlier ranges. Either way
+    the result is totally ordered by position across its partitions.
     """
     orders = _orders(order_by)
     n = df.count()
@@ -140,9 +141,12 @@ def with_position(
     # Drop repeated boundaries (possible when keys repeat in the sample).
     unique_bounds = [b for i, b in enumerate(bounds) if i == 0 or b != bounds[i - 1]]
     n_steps = max(1, math.ceil(math.log2(len(unique_bounds) + 1)) + 1)
+    # Range-partitioning on the range index keeps ranges whole and in order, so
+    # the per-range window needs no further shuffle and its output is ordered
+    # by position across all partitions.
     ranged = stable.withColumn(
         "_range", _range_index(_sort_key(orders), [_literal(b, key_type) for b in unique_bounds], n_steps)
-    )
+    ).repartitionByRange(len(unique_bounds) + 1, "_range")
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: a bounded table, broadcast with its size known.
     offsets = sizes.select(

@@ -20,8 +20,10 @@ def test_positions_same_in_one_window_and_in_ranges(spark):
     df = spark.createDataFrame(data, "w string, g int, i int").repartition(5)
     order = [F.col("w"), ranking.descending_number(F.col("g")), F.col("i")]
     single = {r["i"]: r["position"] for r in ranking.with_position(df, order).collect()}
-    ranged = {r["i"]: r["position"] for r in ranking.with_position(df, order, single_task_max_rows=100, rows_per_range=250).collect()}
+    ranged_rows = ranking.with_position(df, order, single_task_max_rows=100, rows_per_range=250).collect()
+    ranged = {r["i"]: r["position"] for r in ranged_rows}
     assert single == ranged
+    assert [r["position"] for r in ranged_rows] == list(range(1, 3001))
     expected = sorted(data, key=lambda t: (t[0].encode(), -t[1], t[2]))
     assert [single[t[2]] for t in expected] == list(range(1, 3001))
 
