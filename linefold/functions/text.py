@@ -63,13 +63,11 @@ def has_unclosed_quote(text: Column, quote: str = '"') -> Column:
 
 def unquote(field: Column, quote: str = '"') -> Column:
     """A field wrapped in quotes loses them, and doubled quotes inside become
-    single ones; any other field is returned unchanged."""
-    q = re.escape(quote)
-    inner = F.regexp_extract(field, f"^{q}(.*){q}$", 1)
-    return F.when(
-        field.rlike(f"(?s)^{q}.*{q}$") & (F.length(field) >= 2),
-        F.replace(inner, F.lit(quote * 2), F.lit(quote)),
-    ).otherwise(field)
+    single ones; any other field is returned unchanged. Plain string
+    functions only, no regular expressions: this runs for every field."""
+    quoted = field.startswith(quote) & field.endswith(quote) & (F.length(field) >= 2)
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(field)
 
 
 def field(fields: Column, position: int) -> Column:

@@ -22,7 +22,7 @@ def decimal_pattern(max_fraction_digits: int | None) -> str:
 
 def without_blanks(text: Column) -> Column:
     """Text with every space and tab removed (for padded numbers)."""
-    return F.regexp_replace(text, "[ \t]", "")
+    return F.translate(text, " \t", "")
 
 
 def parse_integer(text: Column, type_name: str = "bigint") -> Column:
