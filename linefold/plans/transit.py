@@ -80,8 +80,7 @@ def departure_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
     late patch files, from a model of the regular timetable files."""
     dep = tables.departures(spark, folder)
     is_patch = F.substring_index(F.col("file_name"), "/", -1).startswith("late_patch")
-    base = dep.where(~is_patch)
-    return learn.departure_count_forecast(base, dep)
+    return learn.departure_count_forecast(dep, is_patch)
 
 
 # DuckDB SQL stating each query's result over the line tables.
