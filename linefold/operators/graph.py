@@ -19,6 +19,14 @@ from linefold.session import shared_dir
 CHECKPOINT_EVERY = 8
 
 
+def distinct_stops(departures: DataFrame) -> DataFrame:
+    """Distinct (course, stop_sequence, station), checkpointed: the one pass
+    over the departures that the network queries need. The functions below
+    accept either this table or the departures themselves."""
+    shared_dir(departures.sparkSession)
+    return departures.select("course", "stop_sequence", "station").distinct().checkpoint(eager=True)
+
+
 def stations(departures: DataFrame) -> DataFrame:
     """Distinct station values."""
     return departures.select("station").distinct()
@@ -117,7 +125,7 @@ def page_rank(
     damping: float = 0.85,
     relative_tolerance: float = 5e-5,
     max_iterations: int = 2000,
-    steps_per_check: int = 20,
+    steps_per_check: int = 8,
 ) -> DataFrame:
     """station, rank: the stationary damped random walk over directed links.
 

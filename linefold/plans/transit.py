@@ -58,21 +58,21 @@ def station_pair_travel_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected parts of the network of consecutive stops."""
-    dep = tables.departures(spark, folder)
-    comps = graph.connected_components(graph.stations(dep), graph.undirected_links(dep))
+    stops = graph.distinct_stops(tables.departures(spark, folder))
+    comps = graph.connected_components(graph.stations(stops), graph.undirected_links(stops))
     return graph.component_sizes(comps)
 
 
 def station_hops_from_hub(spark: SparkSession, folder: str, source: str = HUB_STATION) -> DataFrame:
     """Fewest links from the hub station to every reachable station."""
-    dep = tables.departures(spark, folder)
-    return graph.hops_from(graph.stations(dep), graph.undirected_links(dep), source)
+    stops = graph.distinct_stops(tables.departures(spark, folder))
+    return graph.hops_from(graph.stations(stops), graph.undirected_links(stops), source)
 
 
 def station_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Damped random-walk rank of each station on the directed network."""
-    dep = tables.departures(spark, folder)
-    return graph.page_rank(graph.stations(dep), graph.directed_links(dep))
+    stops = graph.distinct_stops(tables.departures(spark, folder))
+    return graph.page_rank(graph.stations(stops), graph.directed_links(stops))
 
 
 def departure_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
