@@ -111,3 +111,11 @@ def test_text_folder_reader(spark, scratch):
     )
     assert got == [("one.csv", 1, "x;1"), ("one.csv", 2, "y;2"), ("one.csv", 3, ""), ("one.csv", 4, "Zoë"),
                    ("two.txt", 1, "only line")]
+
+
+def test_spread_only_when_input_has_few_splits(spark):
+    many = spark.range(100).repartition(8)
+    assert line_io.spread(many, 4) is many
+    few = spark.range(10).coalesce(1)
+    spread = line_io.spread(few, 4)
+    assert spread.rdd.getNumPartitions() == 4 and spread.count() == 10
