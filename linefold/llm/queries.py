@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefold.llm import decontaminate, language, outliers, packing, quality, similarity, warc
+from linefold.llm import decontaminate, language, licenses, mixing, outliers, packing, quality, similarity, token_counts, warc
 from linefold.session import new_run_id, work_path
 
 
@@ -78,3 +78,24 @@ def quality_judgements(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similarity.similar_documents(table(spark, sf_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable every document is by a compression model and by word frequencies; one seventh is held out from learning."""
+    documents = table(spark, sf_dir, "documents")
+    held_out = remainder("doc_id", 7) == 2
+    scores = mixing.score_documents(documents.select("doc_id", "text"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words and tokens of every document, under the public 32,000-piece vocabulary."""
+    scores = token_counts.zipf_scores(str(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    return token_counts.count_tokens(table(spark, sf_dir, "documents"), scores)
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence that each document states most clearly, and all that it states."""
+    found = licenses.find_licenses(table(spark, sf_dir, "documents"))
+    best = F.get("licenses", F.lit(0))
+    return found.select("doc_id", best["license"].alias("license"), best["dice"].alias("dice"), "licenses")
