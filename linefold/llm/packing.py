@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
+from struct import pack as pack_ints
 
 import numpy as np
 import pandas as pd
@@ -17,20 +19,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linefold.llm.textwords import SPACED, find_words, slices
+
 WINDOW = 2048
 END_ID = 1
 #: Documents whose remainders are packed together. A shard leaves one or two
 #: sequences part-filled, among the thousand or so that it makes.
 DOCUMENTS_PER_SHARD = 4096
-#: Distinct chunks of text whose token ids a worker remembers.
-REMEMBERED = 1 << 18
+#: Distinct words whose token ids a worker remembers, at most.
+REMEMBERED = 1 << 20
 
 
 class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
     For tokenizers that drop white space: a text's ids are then those of its
-    chunks between spaces, which recur and are encoded once.
+    words between white space, which recur and are encoded once.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -38,18 +42,27 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def encode(self, text: str) -> bytes:
-        chunks = text.replace("\n", " ").split(" ")
-        new = list(set(chunks).difference(self.known))
-        if new:
-            if len(self.known) > REMEMBERED:
-                self.known = {"": b""}
-                new = list(set(chunks) - {""})
-            for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[chunk] = np.array(encoding.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, chunks))
+        self.known: dict[int, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text."""
+        words = find_words(texts, SPACED)
+        keys, first, of = np.unique(words.hashes(lower=False), return_index=True, return_inverse=True)
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        keys = keys.tolist()
+        new = [(key, i) for key, i in zip(keys, first.tolist(), strict=True) if key not in self.known]
+        encodings = self.tokenizer.encode_batch_fast([words.word(i).decode() for _, i in new], add_special_tokens=False)
+        for (key, _), encoding in zip(new, encodings, strict=True):
+            ids = encoding.ids
+            self.known[key] = pack_ints(f"<{len(ids)}I", *ids)
+        found = [self.known[key] for key in keys]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, lengths_of = (np.cumsum(lengths) - lengths)[of], lengths[of]
+        ends = np.concatenate([[0], np.cumsum(lengths_of)])
+        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths_of)]
+        for start, end in pairwise(ends[words.firsts].tolist()):
+            yield ids[start:end].tobytes()
 
 
 class OpenSequences:
@@ -111,10 +124,10 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, window: int = WINDOW
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer_json)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, size=1 << 22)):
             rows, pieces = [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encoder.encode(text.as_py() or "") + end
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
+                ids += end
                 for start in range(0, len(ids), 4 * window):
                     piece = ids[start : start + 4 * window]
                     rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
