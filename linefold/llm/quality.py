@@ -97,9 +97,9 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def text_evidence(documents: DataFrame, model: QualityModel, host: Column, path: Column) -> DataFrame:
-    """Each row of documents as `document`, with its host, path and the probability p that its text is acceptable; null for a text without words."""
-    worded = F.coalesce(F.col("text").rlike(r"[\p{L}\p{N}]"), F.lit(False))
-    frame = documents.select(F.struct("*").alias("document"), worded.alias("worded"), host.cast("string").alias("host"), path.cast("string").alias("path"))
+    """Each row of documents as `document`, with its host, path and the probability p that its text is acceptable; null for a text without a letter."""
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    frame = documents.select(F.struct("*").alias("document"), lettered.alias("lettered"), host.cast("string").alias("host"), path.cast("string").alias("path"))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,11 +108,11 @@ def text_evidence(documents: DataFrame, model: QualityModel, host: Column, path:
             for part in slices(pa.RecordBatch.from_arrays([whole.column("document").field("text")], ["text"])):
                 batch = whole.slice(done, len(part))
                 done += len(part)
-                worded = batch.column("worded").to_numpy(zero_copy_only=False)
-                p = pa.array(shared.value.acceptable(part.column("text")), mask=~worded)
+                lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
+                p = pa.array(shared.value.acceptable(part.column("text")), mask=~lettered)
                 yield pa.RecordBatch.from_arrays([batch.column("document"), *batch.columns[2:], p], ["document", "host", "path", "p"])
 
-    return frame.mapInArrow(judge, frame.drop("worded").schema.add("p", "double"))
+    return frame.mapInArrow(judge, frame.drop("lettered").schema.add("p", "double"))
 
 
 def site_rates(evidence: DataFrame, prior_documents: float = PRIOR_DOCUMENTS) -> DataFrame:
@@ -130,7 +130,7 @@ def judge_documents(documents: DataFrame, model: QualityModel, host: Column, pat
     """Each row of documents as `document`, with p (by the text alone), quality (with the site's rate) and kept.
 
     host and path are expressions over documents; nulls form sites of their own.
-    A text that is null or has no word is not kept, and has null probabilities.
+    A text that is null or has no letter is not kept, and has null probabilities.
     """
     evidence = text_evidence(documents, model, host, path)
     rates = stored(site_rates(evidence), "site_rates").toDF("of_host", "of_path", "rate", "overall")
