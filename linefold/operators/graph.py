@@ -11,9 +11,12 @@ replays the last stretch.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linefold.operators.components import component_labels
 from linefold.session import shared_dir
 
 CHECKPOINT_EVERY = 8
@@ -54,40 +57,15 @@ def _stable(df: DataFrame, iteration: int) -> DataFrame:
     return df
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """station, component = smallest station of its connected part.
 
-    Min-label propagation with pointer jumping: every round a station takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Stops when no label changes.
+    A station without a link to another one is a part of its own.
     """
-    shared_dir(nodes.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    labels = nodes.select("station", F.col("station").alias("label")).checkpoint(eager=True)
-    for i in range(1, max_iterations + 1):
-        neighbour_min = (
-            edges.join(labels.withColumnRenamed("station", "dst"), "dst")
-            .groupBy("src")
-            .agg(F.min("label").alias("_nmin"))
-        )
-        hooked = labels.join(neighbour_min, labels.station == neighbour_min.src, "left").select(
-            "station", F.least("label", F.coalesce("_nmin", "label")).alias("label")
-        )
-        parent = hooked.select(F.col("station").alias("label"), F.col("label").alias("_plabel"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "station", F.least("label", F.coalesce("_plabel", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "station")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("station", F.col("label").alias("component"))
+    labels = component_labels(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return nodes.join(labels.withColumnRenamed("node", "station"), "station", "left").select(
+        "station", F.coalesce("component", "station").alias("component")
+    )
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
@@ -95,7 +73,7 @@ def component_sizes(components: DataFrame) -> DataFrame:
     return components.join(sizes, "component").select("station", "component", "n_stations")
 
 
-def hops_from(nodes: DataFrame, edges: DataFrame, source: str, max_hops: int = 100_000) -> DataFrame:
+def hops_from(nodes: DataFrame, edges: DataFrame, source: str) -> DataFrame:
     """station, hops = fewest links from ``source``; unreachable stations and
     an unknown source give no rows. Breadth-first, one frontier per round."""
     shared_dir(nodes.sparkSession)
@@ -103,7 +81,7 @@ def hops_from(nodes: DataFrame, edges: DataFrame, source: str, max_hops: int = 1
     frontier = nodes.where(F.col("station") == F.lit(source)).select("station", F.lit(0).cast("bigint").alias("hops"))
     frontier = frontier.checkpoint(eager=True)
     reached = frontier
-    for h in range(1, max_hops + 1):
+    for h in count(1):
         nxt = (
             frontier.join(edges, frontier.station == edges.src)
             .select(F.col("dst").alias("station"))
@@ -147,6 +125,7 @@ def page_rank(
     checkpointed and the L1 change of the last step is bounded; the L1
     error is at most d/(1-d) times that change, so iteration stops once the
     bound is below ``relative_tolerance`` times the smallest possible rank.
+    Ranks that are not that exact after ``max_iterations`` are an error.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
@@ -210,5 +189,7 @@ def page_rank(
         state = stepped.select("station", "value")
         if (dp or 0.0) + n * abs(dc or 0.0) < stop_at:
             break
+    else:
+        raise RuntimeError(f"ranks are not stable after {max_iterations} steps; allow for more, or a larger tolerance")
     c = state.where(is_shared).first()["value"]
     return state.where(~is_shared).select("station", (F.col("value") + F.lit(c)).alias("rank"))
