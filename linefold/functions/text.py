@@ -33,12 +33,12 @@ def split_dropping_trailing_empty(text: Column, sep: str) -> Column:
     """Split on ``sep`` after removing trailing separators, so trailing empty
     fields disappear (``a;b;;`` gives ``[a, b]``)."""
     esc = re.escape(sep)
-    return F.split(F.regexp_replace(text, f"(?:{esc})+$", ""), esc, -1)
+    return F.split(F.regexp_replace(text, rf"(?:{esc})+\z", ""), esc, -1)
 
 
 def strip_one_trailing(text: Column, sep: str) -> Column:
     """Remove one trailing separator, if present."""
-    return F.regexp_replace(text, f"{re.escape(sep)}$", "")
+    return F.regexp_replace(text, rf"{re.escape(sep)}\z", "")
 
 
 def split_outside_quotes(text: Column, sep: str = ",", quote: str = '"') -> Column:

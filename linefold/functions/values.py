@@ -2,7 +2,8 @@
 
 Each parser returns NULL for text that does not have the expected form, never
 an error, so a parsed column can both fill a typed table and decide whether a
-line goes to quarantine (``parsed.isNull()``).
+line goes to quarantine (``parsed.isNull()``). Patterns end in ``\\z``: ``$`` would
+also match before a final carriage return.
 """
 
 from __future__ import annotations
@@ -10,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def decimal_pattern(max_fraction_digits: int | None) -> str:
     """Plain decimal notation, optionally bounding the fraction digits."""
     frac = "*" if max_fraction_digits is None else "{0,%d}" % max_fraction_digits
     frac1 = "+" if max_fraction_digits is None else "{1,%d}" % max_fraction_digits
-    return rf"^[+-]?(?:[0-9]+(?:\.[0-9]{frac})?|\.[0-9]{frac1})$"
+    return rf"^[+-]?(?:[0-9]+(?:\.[0-9]{frac})?|\.[0-9]{frac1})\z"
 
 
 def without_blanks(text: Column) -> Column:
@@ -49,9 +50,15 @@ def parse_date(text: Column, pattern: str) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """A ``yyyy-mm-dd`` date with exactly that layout, or NULL."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), parse_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), parse_date(text, "yyyy-MM-dd"))
+
+
+def parse_month_day_year(text: Column) -> Column:
+    """A real ``M/d/yyyy`` date with one or two digits for month and day and
+    four for the year, or NULL."""
+    return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), parse_date(text, "M/d/yyyy"))
 
 
 def all_digits(text: Column) -> Column:
     """True for a non-empty run of ASCII digits."""
-    return F.coalesce(text.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(text.rlike(r"^[0-9]+\z"), F.lit(False))

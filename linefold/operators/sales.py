@@ -136,7 +136,7 @@ def late_rows_by_delivery_month(sales: DataFrame) -> DataFrame:
     valid lines it holds and how many belong to an earlier order month, with
     the largest delay in months."""
     folder_month = F.regexp_extract(F.col("file_name"), r"([0-9]{4}-[0-9]{2})/[^/]*$", 1)
-    delivered = F.to_date(F.concat(folder_month, F.lit("-01")))
+    delivered = F.try_to_date(F.concat(folder_month, F.lit("-01")))
     ordered = F.trunc(F.col("order_date"), "month")
     delay = F.months_between(delivered, ordered).cast("int")
     rows = sales.where(folder_month != "").select(folder_month.alias("delivery_month"), delay.alias("_delay"))

@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linefold.functions.text import computed_once, field, has_unclosed_quote, split_outside_quotes, unquote
-from linefold.functions.values import parse_date, parse_decimal, parse_integer, without_blanks
+from linefold.functions.values import parse_decimal, parse_integer, parse_month_day_year, without_blanks
 from linefold.sources.lines import is_blank
 
 SEPARATOR = ","
 HEADER_MARKER = "Row ID"
 N_FIELDS = 21
-DATE_PATTERN = "M/d/yyyy"
 
 # Column names in the order of the export header.
 FIELD_NAMES = [
@@ -60,8 +59,8 @@ def _typed_fields(raw):
     """Typed value of every field (NULL where it does not parse)."""
     typed = {name: raw[name] for name in _TEXT_FIELDS}
     typed["row_id"] = parse_integer(raw["row_id"], "bigint")
-    typed["order_date"] = parse_date(raw["order_date"], DATE_PATTERN)
-    typed["ship_date"] = parse_date(raw["ship_date"], DATE_PATTERN)
+    typed["order_date"] = parse_month_day_year(raw["order_date"])
+    typed["ship_date"] = parse_month_day_year(raw["ship_date"])
     typed["postal_code"] = F.when(raw["postal_code"] != "", raw["postal_code"])
     typed["quantity"] = parse_integer(without_blanks(raw["quantity"]), "bigint")
     for name in ("sales", "discount", "profit"):

@@ -64,11 +64,11 @@ def test_hours_modes_and_ship_date_keys(spark):
 
 
 def test_strict_numbers_and_dates(spark):
-    df = one_col(spark, [" 12.5000 ", "#N/A", "", "1.23456", "-3", "1e3"])
+    df = one_col(spark, [" 12.5000 ", "#N/A", "", "1.23456", "-3", "1e3", "2.5\r"])
     got = [r[0] for r in df.select(values.parse_decimal(values.without_blanks(F.col("v")), 18, 4, 4)).collect()]
-    assert got == [Decimal("12.5000"), None, None, None, Decimal("-3.0000"), None]
+    assert got == [Decimal("12.5000"), None, None, None, Decimal("-3.0000"), None, None]
     ints = [r[0] for r in df.select(values.parse_integer(values.without_blanks(F.col("v")))).collect()]
-    assert ints == [None, None, None, None, -3, None]
-    d = one_col(spark, ["2/29/2023", "2/29/2024", "4/3/202", "1/8/2023"])
-    assert [r[0] for r in d.select(values.parse_date(F.col("v"), "M/d/yyyy")).collect()] == [
-        None, dt.date(2024, 2, 29), None, dt.date(2023, 1, 8)]
+    assert ints == [None, None, None, None, -3, None, None]
+    d = one_col(spark, ["2/29/2023", "2/29/2024", "4/3/202", "1/8/2023", "001/2/2024", "1/2/+12024", "1/2/2024\r"])
+    assert [r[0] for r in d.select(values.parse_month_day_year(F.col("v"))).collect()] == [
+        None, dt.date(2024, 2, 29), None, dt.date(2023, 1, 8), None, None, None]
