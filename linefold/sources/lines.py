@@ -9,9 +9,11 @@ columnar table written by an ingest system or straight from text files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linefold.session import shared_dir
+
 LINE_KEY = ["file_name", "line_no"]
 
 
@@ -54,27 +56,31 @@ def read_text_files(
 ) -> DataFrame:
     """Read every file below ``folder`` as a line table, whatever its extension.
 
-    Each file is decoded with ``encoding`` and split at line feeds (a carriage
-    return before the feed is dropped); numbering restarts at 1 in every file.
-    A file is held in one row while it is split, so this reader suits the
-    bounded-size export files these sources deliver; data sets grow by adding
-    files, which Spark reads in parallel.
+    Lines end at line feeds (a carriage return before the feed is dropped), are
+    decoded with ``encoding``, which must write a line feed as one byte, and are
+    numbered from 1 in every file. A large file is read by several tasks: lines
+    are numbered within each split and shifted by the lines of earlier splits.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    shared_dir(spark)
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    files = reader.load(folder).select(
-        F.col("path").alias("file_name"), F.decode("content", encoding).alias("text")
-    )
-    # A final line feed ends the last line rather than starting an empty one.
-    body = F.regexp_replace("text", r"\n$", "")
-    exploded = files.where(F.length("text") > 0).select(
-        "file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
+    split = ["file_name", "_start"]
+    lines = (
+        reader.text(folder)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.regexp_replace(F.decode(F.col("value").cast("binary"), encoding), r"\r\z", "").alias("value"),
+        )
+        .checkpoint()
     )
-    return exploded.select(
-        "file_name",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("value"),
+    splits = lines.groupBy(*split).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(*split, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return lines.join(offsets, split).select(
+        "file_name", (F.col("_row") + F.col("_shift") + 1).alias("line_no"), "value"
     )
 
 

@@ -104,13 +104,13 @@ def test_text_folder_reader(spark, scratch):
     with open(f"{scratch}/in/a/one.csv", "wb") as fh:
         fh.write("x;1\r\ny;2\n\nZoë".encode("iso-8859-1"))
     with open(f"{scratch}/in/two.txt", "wb") as fh:
-        fh.write(b"only line\n")
+        fh.write(b"only line\n\n")
     got = sorted(
         (r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["value"])
         for r in line_io.read_text_files(spark, f"{scratch}/in", "ISO-8859-1").collect()
     )
     assert got == [("one.csv", 1, "x;1"), ("one.csv", 2, "y;2"), ("one.csv", 3, ""), ("one.csv", 4, "Zoë"),
-                   ("two.txt", 1, "only line")]
+                   ("two.txt", 1, "only line"), ("two.txt", 2, "")]
 
 
 def test_spread_only_when_input_has_few_splits(spark):
@@ -119,3 +119,19 @@ def test_spread_only_when_input_has_few_splits(spark):
     few = spark.range(10).coalesce(1)
     spread = line_io.spread(few, 4)
     assert spread.rdd.getNumPartitions() == 4 and spread.count() == 10
+
+
+def test_line_numbers_of_a_file_read_in_splits(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/in")
+    values = [f"line {i}" * (i % 7) for i in range(5000)]
+    with open(f"{scratch}/in/long.txt", "w") as fh:
+        fh.write("\n".join(values) + "\n")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = line_io.read_text_files(spark, f"{scratch}/in").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert sorted((r["line_no"], r["value"]) for r in rows) == list(enumerate(values, 1))
