@@ -1,9 +1,9 @@
 """Merging arriving files into keyed tables, and incremental ingest.
 
-Each arriving file is applied once: a ledger of applied file names is kept
-beside the table, files already in it are skipped (a re-delivered file adds
-nothing), and when one micro-batch holds two deliveries of a file only the
-first landing folder is used. Each micro-batch writes the new table state and
+Each arriving file is applied once: a ledger beside the table has the delivery
+(the landing folder) that each file was taken from. Later parts of that delivery
+are applied too; another delivery of the file adds nothing, also when both
+arrive in one micro-batch. Each micro-batch writes the new table state and
 its ledger entries as version ``batch_id`` (see
 :mod:`linefold.streaming.versions`), computed from versions below it, so a
 replay after a stop rewrites identical rows.
@@ -24,7 +24,7 @@ from linefold.sources import shop, tbl
 from linefold.streaming.counts import read_line_stream
 from linefold.streaming.versions import read_latest, read_log, write_version
 
-FILES = "file_name string"
+FILES = "file_name string, delivery string"
 
 
 def _landing_folder(path_col: str = "_path") -> F.Column:
@@ -33,14 +33,14 @@ def _landing_folder(path_col: str = "_path") -> F.Column:
 
 
 def fresh_lines(batch: DataFrame, applied: DataFrame) -> DataFrame:
-    """Lines of files not applied before, from one delivery per file name."""
-    delivery = batch.withColumn("_delivery", _landing_folder())
-    first = delivery.groupBy("file_name").agg(F.min("_delivery").alias("_delivery"))
-    return (
-        delivery.join(first, ["file_name", "_delivery"])
-        .join(applied, "file_name", "left_anti")
-        .select("file_name", "line_no", "value")
-    )
+    """Lines of one delivery per file name, with that ``delivery``: the one that
+    the ledger has, or else the first in the batch. So a delivery may arrive in
+    several parts, and a second delivery of a file adds nothing."""
+    delivered = batch.withColumn("delivery", _landing_folder())
+    known = applied.groupBy("file_name").agg(F.min("delivery").alias("_known"))
+    first = delivered.groupBy("file_name").agg(F.min("delivery").alias("_first"))
+    chosen = first.join(known, "file_name", "left").select("file_name", F.coalesce("_known", "_first").alias("delivery"))
+    return delivered.join(chosen, ["file_name", "delivery"]).select("file_name", "line_no", "value", "delivery")
 
 
 def _with_path(lines: DataFrame) -> DataFrame:
@@ -61,8 +61,8 @@ def run_file_merge(
         applied = read_log(spark, ledger, FILES, below=batch_id)
         lines = fresh_lines(batch, applied).persist()
         try:
-            apply(lines, batch_id)
-            write_version(lines.select("file_name").distinct(), ledger, batch_id)
+            apply(lines.drop("delivery"), batch_id)
+            write_version(lines.select("file_name", "delivery").distinct(), ledger, batch_id)
         finally:
             lines.unpersist()
 

@@ -80,3 +80,13 @@ def test_incremental_ingest_skips_redelivered_files(spark, scratch):
     rows = Counter((r["file_name"], r["line_no"]) for r in merge.read_ingested_sales(spark, out).collect())
     assert rows == Counter({("s/2023-01/e.csv", 1): 1, ("s/2023-02/e.csv", 1): 1})
     assert [(r["file_name"], r["line_no"]) for r in merge.read_ingest_rejects(spark, out).collect()] == [("s/2023-01/e.csv", 2)]
+
+
+def test_a_delivery_in_two_parts_is_applied_whole(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    name = "s/2023-03/e.csv"
+    rows = [(name, i, shop_line(i, "A", "1.0000")) for i in range(1, 7)]
+    for folder, part in (("first", rows[:3]), ("first", rows[3:]), ("second", rows)):
+        spark.createDataFrame(part, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{landing}/{folder}")
+        merge.shop_export_incremental_ingest(spark, landing, out)
+    assert sorted(r["line_no"] for r in merge.read_ingested_sales(spark, out).collect()) == [1, 2, 3, 4, 5, 6]
