@@ -12,9 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target number of distinct order keys per range when a customer's running
-# total is split across tasks.
-ORDERS_PER_RANGE = 1_000_000
+from linefold.operators.ranking import sorted_parts
 
 
 def order_totals_per_key(orders: DataFrame) -> DataFrame:
@@ -47,33 +45,25 @@ def customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def running_order_total(customers: DataFrame, orders: DataFrame, orders_per_range: int = ORDERS_PER_RANGE) -> DataFrame:
+def running_order_total(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Cumulative order total per customer in order-key order, per order line.
 
     Lines sharing an order key share its running total. A window over a whole
-    customer would put a dominant customer into one task, so the distinct
-    order keys of each customer are cut into order-key ranges of about
-    ``orders_per_range`` keys; each range is summed on its own and shifted by
-    the totals of the customer's earlier ranges.
+    customer would put a dominant customer into one task, so the totals per
+    order key are sorted over all partitions, summed within each and shifted by
+    the customer's totals in earlier partitions.
     """
     lines = customer_orders(customers, orders)
     per_key = lines.groupBy("custkey", "orderkey").agg(F.sum("totalprice").alias("_key_total"))
-    stats = per_key.groupBy("custkey").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("orderkey").alias("_lo"), F.max("orderkey").alias("_hi")
+    parts = sorted_parts(per_key, ["custkey", "orderkey"])
+    within = Window.partitionBy("custkey", "_part").orderBy("orderkey").rowsBetween(Window.unboundedPreceding, 0)
+    local = parts.withColumn("_local", F.sum("_key_total").over(within))
+    part_totals = parts.groupBy("custkey", "_part").agg(F.sum("_key_total").alias("_part_total"))
+    before = Window.partitionBy("custkey").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_totals.select(
+        "custkey", "_part", F.coalesce(F.sum("_part_total").over(before), F.lit(0)).alias("_offset")
     )
-    n_ranges = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(orders_per_range)))
-    width = F.floor((F.col("_hi") - F.col("_lo")) / n_ranges) + 1
-    ranged = per_key.join(stats, "custkey").select(
-        "custkey", "orderkey", "_key_total", F.floor((F.col("orderkey") - F.col("_lo")) / width).alias("_range")
-    )
-    within = Window.partitionBy("custkey", "_range").orderBy("orderkey").rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_local", F.sum("_key_total").over(within))
-    range_totals = ranged.groupBy("custkey", "_range").agg(F.sum("_key_total").alias("_range_total"))
-    before = Window.partitionBy("custkey").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = range_totals.select(
-        "custkey", "_range", F.coalesce(F.sum("_range_total").over(before), F.lit(0)).alias("_offset")
-    )
-    running = local.join(offsets, ["custkey", "_range"]).select(
+    running = local.join(offsets, ["custkey", "_part"]).select(
         "custkey", "orderkey", (F.col("_local") + F.col("_offset")).cast("decimal(38,2)").alias("running_total")
     )
     return lines.join(running, ["custkey", "orderkey"]).select(

@@ -3,16 +3,15 @@
 * :func:`top_k` keeps the first k rows of an order. Spark plans it as a
   per-partition top-k followed by a merge of k rows per partition.
 * :func:`with_position` numbers every row of a total order 1..N. A global
-  ``row_number()`` would move all rows into one task, so above a bounded size
-  the rows are cut into key ranges from a bounded sample, each range is
-  numbered on its own and shifted by the row counts of the ranges before it.
+  ``row_number()`` would move all rows into one task, so the rows are sorted
+  over all partitions, numbered within each and shifted by the sizes of the
+  partitions before it.
 * :func:`bottom_k_by_distinct_value` keeps every row whose value is among the
   k smallest distinct values, ties included.
 """
 
 from __future__ import annotations
 
-import math
 import warnings
 from collections.abc import Sequence
 
@@ -21,13 +20,6 @@ from pyspark.sql import functions as F
 
 from linefold.session import shared_dir
 
-# Up to this many rows are numbered in one task.
-SINGLE_TASK_MAX_ROWS = 500_000
-# Target rows per key range above that size.
-ROWS_PER_RANGE = 2_000_000
-# Sampled keys per range when choosing range boundaries.
-SAMPLES_PER_RANGE = 40
-
 
 def _orders(order_by: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
@@ -69,96 +61,34 @@ def bottom_k_by_distinct_value(df: DataFrame, value_col: str, k: int) -> DataFra
     return df.join(F.broadcast(smallest), on=value_col, how="left_semi")
 
 
-def _sort_key(orders: Sequence[Column]) -> Column:
-    """A single comparable key (a struct for several columns)."""
-    if len(orders) == 1:
-        return orders[0]
-    return F.struct(*[c.alias(f"k{i}") for i, c in enumerate(orders)])
-
-
-def _range_index(key: Column, bounds: list[Column], n_steps: int) -> Column:
-    """Number of boundaries <= key, by binary search over a literal array."""
-    arr = F.array(*bounds)
-    n = len(bounds)
-    init = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
-
-    def step(acc, _i):
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi) / 2).cast("int")
-        go_right = F.element_at(arr, mid + 1) <= key
-        return F.when(
-            lo < hi,
-            F.when(go_right, F.struct((mid + 1).alias("lo"), hi.alias("hi"))).otherwise(
-                F.struct(lo.alias("lo"), mid.alias("hi"))
-            ),
-        ).otherwise(acc)
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(n_steps)), init, step, lambda acc: acc["lo"])
-
-
-def _literal(value, data_type):
-    """A Spark literal of the key's type for a sampled key value."""
-    if hasattr(value, "asDict"):
-        return F.struct(
-            *[F.lit(value[f.name]).cast(f.dataType).alias(f.name) for f in data_type.fields]
-        )
-    return F.lit(value).cast(data_type)
-
-
-def with_position(
-    df: DataFrame,
-    order_by: Sequence[Column | str],
-    position_col: str = "position",
-    single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
-    rows_per_range: int = ROWS_PER_RANGE,
-) -> DataFrame:
-    """Add ``position`` = 1-based place of each row in a total order.
+def sorted_parts(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """The rows in order over all partitions, kept in the shared folder.
 
-    ``order_by`` must be a total order over non-null, ascending-comparable
-    columns (turn descending keys into ascending ones, e.g. by negation).
-    Small inputs (at most ``single_task_max_rows``, counted first) are
-    numbered by one window. Larger inputs are checkpointed to the shared
-    folder, cut into key ranges at boundaries taken from a bounded sample,
-    numbered per range and offset by the sizes of earlier ranges. Either way
-    the result is totally ordered by position across its partitions.
+    Adds ``_part``, the partition's place in the order, and ``_row``, the row's
+    place in the partition (from 0).
     """
-    orders = _orders(order_by)
-    n = df.count()
-    if n <= single_task_max_rows:
-        return df.withColumn(position_col, F.row_number().over(Window.orderBy(*orders)).cast("bigint"))
-
     shared_dir(df.sparkSession)
-    stable = df.checkpoint(eager=True)
-    n_ranges = max(2, math.ceil(n / rows_per_range))
-    fraction = min(1.0, n_ranges * SAMPLES_PER_RANGE / n)
-    keyed = stable.select(_sort_key(orders).alias("_key"))
-    key_type = keyed.schema["_key"].dataType
-    sample = [r["_key"] for r in keyed.sample(False, fraction, seed=17).orderBy("_key").collect()]
-    if len(sample) < 2:
-        return stable.withColumn(position_col, F.row_number().over(Window.orderBy(*orders)).cast("bigint"))
-    step = len(sample) / n_ranges
-    bounds = [sample[min(len(sample) - 1, int(i * step))] for i in range(1, n_ranges)]
-    # Drop repeated boundaries (possible when keys repeat in the sample).
-    unique_bounds = [b for i, b in enumerate(bounds) if i == 0 or b != bounds[i - 1]]
-    n_steps = max(1, math.ceil(math.log2(len(unique_bounds) + 1)) + 1)
-    # Range-partitioning on the range index keeps ranges whole and in order, so
-    # the per-range window needs no further shuffle and its output is ordered
-    # by position across all partitions.
-    ranged = stable.withColumn(
-        "_range", _range_index(_sort_key(orders), [_literal(b, key_type) for b in unique_bounds], n_steps)
-    ).repartitionByRange(len(unique_bounds) + 1, "_range")
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range: a bounded table, broadcast with its size known.
-    offsets = sizes.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(*orders))
-    return (
-        ranged.join(F.broadcast(offsets), "_range")
-        .withColumn(position_col, (F.col("_offset") + local).cast("bigint"))
-        .drop("_range", "_offset")
+    # The id holds the partition in its upper bits and the row in the lower 33.
+    row_id = F.monotonically_increasing_id()
+    ordered = df.orderBy(*_orders(order_by)).withColumn("_id", row_id).checkpoint()
+    return ordered.select(
+        *df.columns, F.shiftright("_id", 33).alias("_part"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_row")
+    )
+
+
+def with_position(df: DataFrame, order_by: Sequence[Column | str], position_col: str = "position") -> DataFrame:
+    """Add ``position`` = 1-based place of each row in a total order.
+
+    The result is ordered by position across its partitions.
+    """
+    parts = sorted_parts(df, order_by)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: small enough to broadcast, however large the table is.
+    offsets = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
+    position = (F.col("_offset") + F.col("_row") + 1).cast("bigint")
+    return parts.join(F.broadcast(offsets), "_part").select(*df.columns, position.alias(position_col))
 
 
 def descending_date(date_col: Column) -> Column:

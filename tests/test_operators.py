@@ -14,18 +14,24 @@ from linefold.operators import graph, joins, ranking, sketches
 from linefold.sources import textio
 
 
-def test_positions_same_in_one_window_and_in_ranges(spark):
+@pytest.fixture()
+def many_parts(spark):
+    """Keep small sorted tables in several partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_positions_across_partitions(spark, many_parts):
     rng = random.Random(3)
     data = [(rng.choice(["a", "b", "É", "Z", "b,"]) + str(rng.randint(0, 500)), rng.randint(0, 9), i) for i in range(3000)]
     df = spark.createDataFrame(data, "w string, g int, i int").repartition(5)
     order = [F.col("w"), ranking.descending_number(F.col("g")), F.col("i")]
-    single = {r["i"]: r["position"] for r in ranking.with_position(df, order).collect()}
-    ranged_rows = ranking.with_position(df, order, single_task_max_rows=100, rows_per_range=250).collect()
-    ranged = {r["i"]: r["position"] for r in ranged_rows}
-    assert single == ranged
-    assert [r["position"] for r in ranged_rows] == list(range(1, 3001))
+    assert ranking.sorted_parts(df, order).select("_part").distinct().count() > 1
+    rows = ranking.with_position(df, order).collect()
+    assert [r["position"] for r in rows] == list(range(1, 3001))
     expected = sorted(data, key=lambda t: (t[0].encode(), -t[1], t[2]))
-    assert [single[t[2]] for t in expected] == list(range(1, 3001))
+    assert [r["i"] for r in rows] == [t[2] for t in expected]
 
 
 def test_bottom_k_keeps_ties(spark):
@@ -55,7 +61,7 @@ def test_joins_on_small_tables(spark):
     assert running == [(1, Decimal("5.00")), (2, Decimal("12.00"))]
 
 
-def test_running_total_ranges_match_a_plain_cumulative_sum(spark):
+def test_running_totals_across_partitions_match_a_plain_cumulative_sum(spark, many_parts):
     rng = random.Random(5)
     # One dominant customer and a few small ones; repeated order keys included.
     rows = [(rng.randint(1, 400), 1 if rng.random() < 0.6 else rng.randint(2, 6), f"{rng.randint(1, 999)}.{rng.randint(0, 99):02d}")
@@ -63,7 +69,7 @@ def test_running_total_ranges_match_a_plain_cumulative_sum(spark):
     rows += rows[:20]
     cust = spark.createDataFrame([(k, f"C{k}") for k in range(1, 7)], "custkey bigint, name string")
     ords = order_rows(spark, rows)
-    got = {(r["line_no"]): r["running_total"] for r in joins.running_order_total(cust, ords, orders_per_range=7).collect()}
+    got = {(r["line_no"]): r["running_total"] for r in joins.running_order_total(cust, ords).collect()}
     for i, (ok, ck, _) in enumerate(rows):
         expected = sum(Decimal(p) for (o, c, p) in rows if c == ck and o <= ok)
         assert got[i + 1] == expected
@@ -128,3 +134,12 @@ def test_components_and_hops(spark):
     assert comps == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4), "x": ("x", 2), "y": ("x", 2), "z": ("z", 1)}
     assert dict(tuple(r) for r in graph.hops_from(nodes, both, "b").collect()) == {"b": 0, "a": 1, "c": 1, "d": 2}
     assert graph.hops_from(nodes, both, "nowhere").count() == 0
+
+
+def test_components_of_a_long_path(spark):
+    names = [f"S{i:03d}" for i in range(300)]
+    random.Random(4).shuffle(names)
+    edges = spark.createDataFrame(list(zip(names[:-1], names[1:], strict=True)), "src string, dst string")
+    nodes = spark.createDataFrame([(n,) for n in [*names, "ALONE"]], "station string")
+    found = dict(tuple(r) for r in graph.connected_components(nodes, edges).collect())
+    assert found == {**dict.fromkeys(names, "S000"), "ALONE": "ALONE"}
