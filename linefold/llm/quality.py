@@ -137,5 +137,5 @@ def judge_documents(documents: DataFrame, model: QualityModel, host: Column, pat
     log_odds = lambda p: F.log(F.greatest(p, F.lit(1e-12)) / F.greatest(1 - p, F.lit(1e-12)))
     odds = log_odds(F.col("p")) + log_odds(F.col("rate")) - log_odds(F.col("overall"))
     judged = evidence.join(rates, F.col("host").eqNullSafe(F.col("of_host")) & F.col("path").eqNullSafe(F.col("of_path")), "left")
-    judged = judged.select("document", "p", (1 / (1 + F.exp(-odds))).alias("quality"))
+    judged = judged.select("document", "p", F.when(F.col("p").isNotNull(), 1 / (1 + F.exp(-odds))).alias("quality"))
     return judged.withColumn("kept", F.coalesce(F.col("quality") >= 0.5, F.lit(False)))
