@@ -45,7 +45,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in sequences of 2048 tokens: one row per piece of a document."""
+    """Place all documents in sequences of 2048 tokens: one row per piece of a document, with its token ids."""
     return packing.pack(docs, word_tokenizer())
 
 

@@ -10,14 +10,13 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import pairwise
-from struct import pack as pack_ints
+from itertools import chain, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from linefold.llm.textwords import SPACED, find_words, slices
 
@@ -26,6 +25,8 @@ END_ID = 1
 #: Documents whose remainders are packed together. A shard leaves one or two
 #: sequences part-filled, among the thousand or so that it makes.
 DOCUMENTS_PER_SHARD = 4096
+#: Bytes of text in a shard, about, where documents are long: a task holds the ids of a shard.
+SHARD_BYTES = 1 << 26
 #: Distinct words whose token ids a worker remembers, at most.
 REMEMBERED = 1 << 20
 
@@ -42,25 +43,36 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[int, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without known words: their hashes, sorted, and where the ids of each are in one array."""
+        self.known = np.zeros(0, np.uint64)
+        self.starts = self.lengths = np.zeros(0, np.int32)
+        self.ids = np.zeros(0, "<u4")
+
+    def learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Encode new words; keys are their hashes, sorted."""
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int32, len(found))
+        at = np.searchsorted(self.known, keys)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.lengths = np.insert(self.lengths, at, lengths)
+        self.known = np.insert(self.known, at, keys)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), "<u4", lengths.sum())])
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text."""
         words = find_words(texts, SPACED)
         keys, first, of = np.unique(words.hashes(lower=False), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        keys = keys.tolist()
-        new = [(key, i) for key, i in zip(keys, first.tolist(), strict=True) if key not in self.known]
-        encodings = self.tokenizer.encode_batch_fast([words.word(i).decode() for _, i in new], add_special_tokens=False)
-        for (key, _), encoding in zip(new, encodings, strict=True):
-            ids = encoding.ids
-            self.known[key] = pack_ints(f"<{len(ids)}I", *ids)
-        found = [self.known[key] for key in keys]
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        starts, lengths_of = (np.cumsum(lengths) - lengths)[of], lengths[of]
-        ends = np.concatenate([[0], np.cumsum(lengths_of)])
-        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths_of)]
+            self.forget()
+        new = ~np.isin(keys, self.known, assume_unique=True)
+        self.learn(keys[new], [words.word(i).decode() for i in first[new].tolist()])
+        at = np.searchsorted(self.known, keys)[of]
+        starts, lengths = self.starts[at], self.lengths[at]
+        ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)]
         for start, end in pairwise(ends[words.firsts].tolist()):
             yield ids[start:end].tobytes()
 
@@ -113,51 +125,61 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
     return sequences, offsets
 
 
-def token_pieces(documents: DataFrame, tokenizer_json: str, window: int = WINDOW, end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_json: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Every document as its full windows and a remainder, each id in exactly one piece.
 
-    Takes doc_id and text; returns doc_id, start, length, ids_crc32, doc_tokens
-    and, if asked for, the ids themselves. A null text counts as empty.
+    Takes doc_id and text; returns doc_id, start, length, doc_tokens and ids, the
+    last as little-endian 32-bit integers. A null text counts as empty.
     """
-    columns = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "doc_tokens": pa.int64()}
+    columns = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer_json)
-        for batch in (part for whole in batches for part in slices(whole, size=1 << 22)):
-            rows, pieces = [], []
+        for batch in (part for whole in batches for part in slices(whole)):
+            rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
                 ids += end
                 for start in range(0, len(ids), 4 * window):
                     piece = ids[start : start + 4 * window]
-                    rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
-                    if with_ids:
-                        pieces.append(np.frombuffer(piece, "<i4"))
-            arrays = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), columns.values(), strict=True)] if rows else [pa.array([], kind) for kind in columns.values()]
-            if with_ids:
-                arrays.append(pa.array(pieces, pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays(arrays, [*columns, "ids"][: len(arrays)])
-
-    schema = ", ".join(f"{name} long" for name in columns) + ", ids array<int>" * with_ids
+                    rows.append((doc_id, start // 4, len(piece) // 4, len(ids) // 4, piece))
+            values = zip(*rows, strict=True) if rows else [[]] * len(columns)
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(values, columns.values(), strict=True)], [*columns])
+
+    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
 
 
-def pack(documents: DataFrame, tokenizer_json: str, window: int = WINDOW, end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
+def pack(documents: DataFrame, tokenizer_json: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Place every token piece in a sequence of at most window tokens.
 
-    Adds sequence_id and offset to the columns of token_pieces. Within a sequence
-    the pieces follow each other without a gap. Documents are dealt to shards by
+    Returns doc_id, start, length, doc_tokens, sequence_id, offset and ids, the
+    token ids of the piece. Within a sequence the pieces follow each other without
+    a gap, so their ids by offset are the sequence. Documents are dealt to shards by
     hash, so that no task packs more than a shard; rows that are equal are packed
     as often as they occur, and an empty table gives no rows.
     """
-    shards = -(-documents.count() // DOCUMENTS_PER_SHARD) or 1
-    pieces = token_pieces(documents, tokenizer_json, window, end_id, with_ids)
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
-
-    def place(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["doc_id", "start", "ids_crc32"], ignore_index=True)
-        sequences, offsets = best_fit_decreasing(shard["length"].to_numpy(), window)
-        return shard.assign(sequence_id=shard["sequence_id"] + sequences * shards, offset=offsets)
-
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in dealt.schema) + ", offset long"
-    return dealt.groupBy("sequence_id").applyInPandas(place, schema)
+    number, size = documents.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()
+    shards = max(-(-number // DOCUMENTS_PER_SHARD), -(-size // SHARD_BYTES), 1)
+    dealt = token_pieces(documents, tokenizer_json, window, end_id).withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
+
+    def place(shard: pa.Table) -> pa.Table:
+        # documents that share an id are told apart by their tokens
+        checks = np.fromiter((zlib.crc32(ids.as_buffer()) for ids in shard["ids"]), np.int64, len(shard))
+        shard = shard.take(pa.array(np.lexsort((checks, shard["start"].to_numpy(), shard["doc_id"].to_numpy()))))
+        lengths = shard["length"].to_numpy()
+        sequences, offsets = best_fit_decreasing(lengths, window)
+        ids = np.frombuffer(b"".join(piece.as_buffer() for piece in shard["ids"]), "<i4")
+        bounds = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+        placed = {"sequence_id": shard["shard"].to_numpy() + sequences * shards, "offset": offsets, "ids": pa.ListArray.from_arrays(bounds, pa.array(ids))}
+        return pa.table({**{name: shard[name] for name in ("doc_id", "start", "length", "doc_tokens")}, **placed})
+
+    schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
+    return dealt.groupBy("shard").applyInArrow(place, schema)
+
+
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids as little-endian 32-bit integers."""
+    bounds, data = ids.offsets.to_numpy(), memoryview(ids.values.to_numpy().astype("<i4", copy=False)).cast("B")
+    return pa.array([zlib.crc32(data[4 * start : 4 * end]) for start, end in pairwise(bounds.tolist())], pa.int64())

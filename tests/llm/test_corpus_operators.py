@@ -18,6 +18,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from linefold.llm import decontaminate, language, licenses, mixing, outliers, packing, quality, similarity, textwords, token_counts, warc
 
 SYLLABLES = ["ka", "lo", "mi", "re", "tu", "sen", "vor", "é", "ß", "x9"]
@@ -68,7 +69,8 @@ def test_packing_places_every_id_once(documents, nothing, texts):
     from tokenizers import Tokenizer
 
     source = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
-    rows = packing.pack(documents, source, window=256, with_ids=True).collect()
+    packed = packing.pack(documents, source, window=256)
+    rows = packed.withColumn("ids_crc32", packing.ids_crc32("ids")).collect()
     tokenizer, ids = Tokenizer.from_str(source), {}
     for row in sorted(rows, key=lambda r: (r.doc_id, r.start)):
         assert len(ids.setdefault(row.doc_id, [])) == row.start
@@ -84,6 +86,13 @@ def test_packing_places_every_id_once(documents, nothing, texts):
     assert packing.pack(nothing, source).count() == 0
 
 
+def test_packed_rows_of_the_pipeline_hold_their_ids(spark):
+    docs = spark.createDataFrame([(1, "one small text"), (2, None)], "doc_id long, text string")
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert [len(row.ids) for row in rows] == [row.length for row in rows]
+    assert {row.doc_id: row.ids[-1] for row in rows} == {1: packing.END_ID, 2: packing.END_ID}
+
+
 def test_best_fit_takes_the_tightest_sequence():
     sequences, offsets = packing.best_fit_decreasing(np.array([6, 7, 3, 4, 10]), 10)
     assert sequences.tolist() == [2, 1, 1, 2, 0]
