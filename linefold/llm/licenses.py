@@ -1,8 +1,10 @@
 """Find licence texts and notices in documents.
 
-The lines of a document, and the document as a whole, are compared with templates
-by the Dice coefficient of their sets of word bigrams. A passage much shorter or
-longer than a template can't be like it, so its size rules most templates out.
+The lines of a document, the document as a whole, and its runs of words of about
+a template's size are compared with templates by the Dice coefficient of their sets
+of word bigrams. A passage much shorter or longer than a template can't be like it,
+so its size rules most templates out. A run is tried wherever it could begin: at
+each bigram that the template has, if enough others follow.
 """
 
 from __future__ import annotations
@@ -71,17 +73,45 @@ class Templates:
         words = find_words(pa.array([text for _, text in texts], pa.string()), ALPHANUMERIC)
         hashes, rows = _bigrams(words, words.rows)
         self.sizes = np.bincount(rows, minlength=len(texts))
+        self.lengths = np.maximum(words.counts - 1, 0)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.rows = hashes[order], rows[order]
 
-    def compare(self, hashes: np.ndarray, passages: np.ndarray, least: float) -> list[np.ndarray]:
-        """Passage, template and Dice coefficient of the pairs that reach least; the bigrams of a passage are distinct."""
-        sizes = np.bincount(passages)
+    def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index of a bigram, and a template that has it, for all such pairs."""
         low, high = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
         hit = np.flatnonzero(high > low)
         times = (high - low)[hit]
         at = np.repeat(low[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        passage, template = np.repeat(passages[hit], times), self.rows[at]
+        return np.repeat(hit, times), self.rows[at]
+
+    def find_runs(self, words: Words, least: float) -> Iterator[tuple[int, int, float]]:
+        """Text, template and Dice coefficient of the best run from each word where one reaches least."""
+        rows = words.rows
+        inside = np.flatnonzero(rows[1:] == rows[:-1])
+        hashes, rows = window_hashes(words.hashes(), 2)[inside], rows[inside]
+        at, template = self.hits(hashes)
+        order = np.lexsort((at, template))
+        at, template = at[order], template[order]
+        # a run may be longer than its template by as much as the coefficient allows
+        reach = np.ceil(self.lengths * (2 - least) / least).astype(np.int64)
+        stops = np.minimum(at + reach[template], np.searchsorted(rows, rows[at], "right"))
+        lasts = np.searchsorted(template * (len(hashes) + 1) + at, template * (len(hashes) + 1) + stops)
+        enough = lasts - np.arange(len(at)) >= self.sizes[template] * least / (2 - least) - 1e-9
+        for i in np.flatnonzero(enough).tolist():
+            start, size = at[i], self.sizes[template[i]]
+            new, shared = np.zeros((2, stops[i] - start), bool)
+            new[np.unique(hashes[start : stops[i]], return_index=True)[1]] = True
+            shared[at[i : lasts[i]] - start] = True
+            dice = float((2 * np.cumsum(new & shared) / (np.cumsum(new) + size)).max())
+            if dice >= least:
+                yield int(rows[start]), int(template[i]), dice
+
+    def compare(self, hashes: np.ndarray, passages: np.ndarray, least: float) -> list[np.ndarray]:
+        """Passage, template and Dice coefficient of the pairs that reach least; the bigrams of a passage are distinct."""
+        sizes = np.bincount(passages)
+        at, template = self.hits(hashes)
+        passage = passages[at]
         # 2 * min(a, b) / (a + b) bounds the coefficient
         a, b = sizes[passage], self.sizes[template]
         possible = 2 * np.minimum(a, b) >= least * (a + b)
@@ -119,13 +149,15 @@ def find_licenses(documents: DataFrame, texts: Mapping[str, str] | None = None,
                 breaks = np.union1d(words.offsets[:-1], np.flatnonzero(words.data == 10))
                 lines = np.searchsorted(breaks, words.starts, "right") - 1
                 found: list[dict[str, float]] = [{} for _ in range(len(part))]
+                matches = list(shared.value.find_runs(words, least))
                 for passages in (lines, words.rows):
                     hashes, of = _bigrams(words, passages)
                     matched = shared.value.compare(hashes, of, least)
                     rows = np.searchsorted(words.offsets, breaks[matched[0]], "right") - 1 if passages is lines else matched[0]
-                    for row, template, dice in zip(rows.tolist(), matched[1].tolist(), matched[2].tolist(), strict=True):
-                        name = shared.value.names[template]
-                        found[row][name] = max(dice, found[row].get(name, 0))
+                    matches += zip(rows.tolist(), matched[1].tolist(), matched[2].tolist(), strict=True)
+                for row, template, dice in matches:
+                    name = shared.value.names[template]
+                    found[row][name] = max(dice, found[row].get(name, 0))
                 licenses = [[{"license": name, "dice": dice} for name, dice in sorted(x.items(), key=lambda y: (-y[1], y[0]))] for x in found]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(licenses, kind)], ["doc_id", "licenses"])
 

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -188,6 +189,14 @@ def test_licenses(spark):
     assert {r.doc_id: [x.license for x in r.licenses] for r in rows} == {0: ["MIT"], 1: ["ISC"], 2: [], 3: [], 4: [], 5: []}
 
 
+def test_licenses_within_longer_texts(spark):
+    prose = " ".join(f"word{i}" for i in range(300))
+    wrapped = f"{prose}\n{textwrap.fill(licenses.TEXTS['MIT'], 76)}\n{prose}"
+    sentence = "This project is released under the MIT License, see the file for details."
+    rows = licenses.find_licenses(spark.createDataFrame([(0, wrapped), (1, sentence), (2, prose)], "doc_id long, text string")).collect()
+    assert {r.doc_id: [(x.license, x.dice) for x in r.licenses] for r in rows} == {0: [("MIT", 1.0)], 1: [("MIT", 1.0)], 2: []}
+
+
 def test_word_scores(documents, texts):
     learned = lambda i: i % 4 != 1
     counts = Counter(w for i, text in enumerate(texts) if learned(i) for w in [*words(lower(text or "")), ""])
