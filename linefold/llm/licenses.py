@@ -58,6 +58,23 @@ TEXTS = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
 }
 
+_GPL = TEXTS["GPL-3.0"]
+TEXTS |= {
+    "GPL-2.0": _GPL.replace("version 3", "version 2"),
+    "LGPL-3.0": _GPL.replace("GNU General", "GNU Lesser General"),
+    "AGPL-3.0": _GPL.replace("GNU General", "GNU Affero General"),
+}
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. ",
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. ",
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. "
+    "IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+    "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.",
+)
+TEXTS |= {"BSD-2-Clause": _BSD[0] + _BSD[2], "BSD-3-Clause": "".join(_BSD)}
+
 
 def templates() -> list[tuple[str, str]]:
     """Identifier and text of each template: the licence texts, and a notice of each kind for each name."""
@@ -85,8 +102,8 @@ class Templates:
         at = np.repeat(low[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())
         return np.repeat(hit, times), self.rows[at]
 
-    def find_runs(self, words: Words, least: float) -> Iterator[tuple[int, int, float]]:
-        """Text, template and Dice coefficient of the best run from each word where one reaches least."""
+    def find_runs(self, words: Words, least: float) -> Iterator[tuple[int, int, int, float]]:
+        """First word, end, template and Dice coefficient of the best run from each word where one reaches least."""
         rows = words.rows
         inside = np.flatnonzero(rows[1:] == rows[:-1])
         hashes, rows = window_hashes(words.hashes(), 2)[inside], rows[inside]
@@ -103,9 +120,10 @@ class Templates:
             new, shared = np.zeros((2, stops[i] - start), bool)
             new[np.unique(hashes[start : stops[i]], return_index=True)[1]] = True
             shared[at[i : lasts[i]] - start] = True
-            dice = float((2 * np.cumsum(new & shared) / (np.cumsum(new) + size)).max())
-            if dice >= least:
-                yield int(rows[start]), int(template[i]), dice
+            dice = 2 * np.cumsum(new & shared) / (np.cumsum(new) + size)
+            best = int(dice.argmax())
+            if dice[best] >= least:
+                yield int(inside[start]), int(inside[start + best]) + 2, int(template[i]), float(dice[best])
 
     def compare(self, hashes: np.ndarray, passages: np.ndarray, least: float) -> list[np.ndarray]:
         """Passage, template and Dice coefficient of the pairs that reach least; the bigrams of a passage are distinct."""
@@ -151,13 +169,15 @@ def find_licenses(documents: DataFrame, texts: Mapping[str, str] | None = None,
                 found: list[dict[str, float]] = [{} for _ in range(len(part))]
                 matches = list(shared.value.find_runs(words, least))
                 for passages in (lines, words.rows):
-                    hashes, of = _bigrams(words, passages)
-                    matched = shared.value.compare(hashes, of, least)
-                    rows = np.searchsorted(words.offsets, breaks[matched[0]], "right") - 1 if passages is lines else matched[0]
-                    matches += zip(rows.tolist(), matched[1].tolist(), matched[2].tolist(), strict=True)
-                for row, template, dice in matches:
-                    name = shared.value.names[template]
-                    found[row][name] = max(dice, found[row].get(name, 0))
+                    passage, template, dice = shared.value.compare(*_bigrams(words, passages), least)
+                    first, end = (np.searchsorted(passages, passage, side) for side in ("left", "right"))
+                    matches += zip(first.tolist(), end.tolist(), template.tolist(), dice.tolist(), strict=True)
+                # the best template of a passage decides: later ones count only where most words are still free
+                rows, taken = words.rows, np.zeros(len(words.starts), bool)
+                for first, end, template, dice in sorted(matches, key=lambda x: (-x[3], x[0] - x[1], x)):
+                    if 2 * np.count_nonzero(taken[first:end]) <= end - first:
+                        taken[first:end] = True
+                        found[rows[first]].setdefault(shared.value.names[template], dice)
                 licenses = [[{"license": name, "dice": dice} for name, dice in sorted(x.items(), key=lambda y: (-y[1], y[0]))] for x in found]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(licenses, kind)], ["doc_id", "licenses"])
 

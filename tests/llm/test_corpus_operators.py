@@ -197,6 +197,13 @@ def test_licenses_within_longer_texts(spark):
     assert {r.doc_id: [(x.license, x.dice) for x in r.licenses] for r in rows} == {0: [("MIT", 1.0)], 1: [("MIT", 1.0)], 2: []}
 
 
+def test_similar_licenses_are_told_apart(spark):
+    names = ["GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause"]
+    texts = [(i, textwrap.fill(licenses.TEXTS[name], 76)) for i, name in enumerate(names)]
+    rows = licenses.find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {names[r.doc_id]: [x.license for x in r.licenses] for r in rows} == {name: [name] for name in names}
+
+
 def test_word_scores(documents, texts):
     learned = lambda i: i % 4 != 1
     counts = Counter(w for i, text in enumerate(texts) if learned(i) for w in [*words(lower(text or "")), ""])
