@@ -52,5 +52,12 @@ def line_hour_label(line: Column, hour: Column, n: Column) -> Column:
 
 
 def double_text(value: Column) -> Column:
-    """Shortest text form of a double that reads back to the same value."""
-    return value.cast("double").cast("string")
+    """Shortest decimal text of a double that reads back to the same value.
+
+    Without an exponent (``12345678.5``) for all amounts below 10^26 that have at
+    most twelve fraction digits; only other values are written with one.
+    """
+    shortest = value.cast("double").cast("string")
+    plain = F.regexp_replace(shortest.try_cast("decimal(38,12)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    same = plain.try_cast("double") == value.cast("double")
+    return F.when(shortest.contains("E") & same, plain).otherwise(shortest)

@@ -42,17 +42,18 @@ def strip_one_trailing(text: Column, sep: str) -> Column:
 
 
 def split_outside_quotes(text: Column, sep: str = ",", quote: str = '"') -> Column:
-    """Split at separators that stand outside double quotes.
+    """Split at separators that stand outside double quotes, in one pass.
 
-    A separator is outside quotes when an even number of quote characters
-    follows it up to the end of the line. The lookahead uses possessive
-    quantifiers so that a line with an odd number of quotes fails in linear
-    time. Quotes are kept; see :func:`unquote`.
+    A field is text without separators or quotes, with any number of quoted
+    sections in it. Quotes are kept; see :func:`unquote`. The fields of a line
+    with an unclosed quote mean nothing; see :func:`has_unclosed_quote`.
     """
     s, q = re.escape(sep), re.escape(quote)
-    pattern = f"{s}(?=(?:[^{q}]*+{q}[^{q}]*+{q})*+[^{q}]*+$)"
+    # Every field is found with the separator before it, so one goes in front of the line.
+    pattern = f"{s}([^{s}{q}]*+(?:{q}[^{q}]*+{q}[^{s}{q}]*+)*+)"
+    fields = F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(pattern), 1)
     # Lines without quotes (most of them) take the plain split.
-    return F.when(text.contains(quote), F.split(text, pattern, -1)).otherwise(F.split(text, s, -1))
+    return F.when(text.contains(quote), fields).otherwise(F.split(text, s, -1))
 
 
 def has_unclosed_quote(text: Column, quote: str = '"') -> Column:

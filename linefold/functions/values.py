@@ -59,6 +59,17 @@ def parse_month_day_year(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), parse_date(text, "M/d/yyyy"))
 
 
+def parse_clock(text: Column) -> Column:
+    """Seconds after midnight of an ``H:MM:SS`` or ``HH:MM:SS`` time, or NULL.
+
+    Hours run past 23 on a service day that ends after midnight (``24:10:00`` is
+    87000), so there are at most 360,000 different times.
+    """
+    parts = F.split(text, ":")
+    seconds = sum(F.get(parts, F.lit(i)).try_cast("bigint") * unit for i, unit in enumerate((3600, 60, 1)))
+    return F.when(text.rlike(r"^[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]\z"), seconds)
+
+
 def all_digits(text: Column) -> Column:
     """True for a non-empty run of ASCII digits."""
     return F.coalesce(text.rlike(r"^[0-9]+\z"), F.lit(False))

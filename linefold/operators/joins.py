@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linefold.operators.ranking import sorted_parts
+from linefold.session import shared_dir
 
 
 def order_totals_per_key(orders: DataFrame) -> DataFrame:
@@ -51,9 +52,11 @@ def running_order_total(customers: DataFrame, orders: DataFrame) -> DataFrame:
     Lines sharing an order key share its running total. A window over a whole
     customer would put a dominant customer into one task, so the totals per
     order key are sorted over all partitions, summed within each and shifted by
-    the customer's totals in earlier partitions.
+    the customer's totals in earlier partitions. The joined lines are stored
+    first, since both the totals and the result need them.
     """
-    lines = customer_orders(customers, orders)
+    shared_dir(orders.sparkSession)
+    lines = customer_orders(customers, orders).checkpoint()
     per_key = lines.groupBy("custkey", "orderkey").agg(F.sum("totalprice").alias("_key_total"))
     parts = sorted_parts(per_key, ["custkey", "orderkey"])
     within = Window.partitionBy("custkey", "_part").orderBy("orderkey").rowsBetween(Window.unboundedPreceding, 0)

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from linefold.plans import tables
 from linefold.session import new_run_id, work_path
 from linefold.sources import shop, tbl, timetable
+from linefold.sources.lines import read_line_table, read_text_files
+from linefold.sources.textio import output_folder
 
 REJECT_COLUMNS = ["file_name", "line_no", "value"]
 
@@ -64,9 +66,26 @@ def ingest_shop_lines(spark: SparkSession, lines: DataFrame, path: str) -> tuple
     )
 
 
+def run_text_import(
+    spark: SparkSession, input_path: str, output_prefix: str, run_id: str | None = None, encoding: str = "UTF-8",
+) -> DataFrame:
+    """Turn a folder of text files into a line table in the new folder
+    ``<prefix>-<run_id>``, which every other program can read."""
+    path = output_folder(output_prefix, run_id or new_run_id())
+    read_text_files(spark, input_path, encoding).write.mode("errorifexists").parquet(path)
+    return read_line_table(spark, path)
+
+
 # Queries over a tables folder ------------------------------------------------
 
 
+def _stored_rejects(rejects: DataFrame, name: str) -> DataFrame:
+    spark = rejects.sparkSession
+    path = work_path(spark, name, new_run_id())
+    rejects.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
+
+
 def ingest_timetable(spark: SparkSession, folder: str) -> DataFrame:
     """Typed departures, written with their quarantine to the shared folder."""
     path = work_path(spark, "ingest_timetable", new_run_id())
@@ -75,8 +94,7 @@ def ingest_timetable(spark: SparkSession, folder: str) -> DataFrame:
 
 def timetable_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The timetable quarantine, written as its own table."""
-    path = work_path(spark, "timetable_rejects", new_run_id())
-    return ingest_timetable_lines(spark, tables.lines(spark, folder, tables.TIMETABLE), path)[1]
+    return _stored_rejects(timetable.timetable_rejects(tables.lines(spark, folder, tables.TIMETABLE)), "timetable_rejects")
 
 
 def ingest_shop_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,8 +105,7 @@ def ingest_shop_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def shop_export_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The retail export quarantine, written as its own table."""
-    path = work_path(spark, "shop_export_rejects", new_run_id())
-    return ingest_shop_lines(spark, tables.lines(spark, folder, tables.SHOP), path)[1]
+    return _stored_rejects(shop.shop_rejects(tables.lines(spark, folder, tables.SHOP)), "shop_export_rejects")
 
 
 LEGACY_COLUMNS = [

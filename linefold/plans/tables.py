@@ -1,7 +1,7 @@
 """Typed tables of a tables folder.
 
 A tables folder holds one ``<name>.parquet`` line table per raw source:
-``timetable_lines``, ``shop_export_lines``, ``legacy_shop_bytes``,
+``timetable_lines``, ``timetable_revision_lines``, ``shop_export_lines``, ``legacy_shop_bytes``,
 ``tbl_dir_lines`` and ``prose_lines``. These helpers read and parse them; every
 query in :mod:`linefold.plans` starts here.
 """
@@ -16,6 +16,7 @@ from linefold.sources import shop, tbl, timetable
 TIMETABLE = "timetable_lines"
 SHOP = "shop_export_lines"
 LEGACY_SHOP = "legacy_shop_bytes"
+TIMETABLE_REVISION = "timetable_revision_lines"
 TBL = "tbl_dir_lines"
 PROSE = "prose_lines"
 
@@ -27,7 +28,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A raw line table, spread over the cores when stored in few splits."""
+    """A raw line table."""
     return line_io.read_table(spark, folder, name)
 
 
@@ -154,7 +155,7 @@ SELECT file_name, line_no, source, value, f,
   CASE WHEN source = 'customer' THEN
          len(f) = 8 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND try_cast(f[1] AS BIGINT) IS NOT NULL
          AND regexp_full_match(f[4], '[+-]?[0-9]+') AND try_cast(f[4] AS INTEGER) IS NOT NULL
-         AND regexp_full_match(f[6], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+         AND regexp_full_match(f[6], '[+-]?([0-9]+(\\.[0-9]{{0,2}})?|\\.[0-9]{{1,2}})')
        ELSE
          len(f) = 9 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND try_cast(f[1] AS BIGINT) IS NOT NULL
          AND regexp_full_match(f[2], '[+-]?[0-9]+') AND try_cast(f[2] AS BIGINT) IS NOT NULL

@@ -27,20 +27,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Make sure parsing can use every core.
-
-    A line table stored in fewer splits than the cluster has cores (one large
-    row group, say) would be parsed by a few tasks; such input is spread by a
-    round-robin shuffle of its raw rows. Input that already arrives in enough
-    splits, as any large table does, is returned unchanged.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def decode_lines(raw_lines: DataFrame, encoding: str, raw_col: str = "raw") -> DataFrame:
     """Turn a byte line table into a text line table with the given encoding
     (for ISO-8859-1 every byte is one character, so nothing is replaced)."""
@@ -56,23 +42,28 @@ def read_text_files(
 ) -> DataFrame:
     """Read every file below ``folder`` as a line table, whatever its extension.
 
-    Lines end at line feeds (a carriage return before the feed is dropped), are
-    decoded with ``encoding``, which must write a line feed as one byte, and are
-    numbered from 1 in every file. A large file is read by several tasks: lines
-    are numbered within each split and shifted by the lines of earlier splits.
+    A line ends at a line feed, a carriage return or the two together, and nowhere
+    else; after the last line end there is no further line, and blank lines count.
+    Text is decoded with ``encoding``, which must write line ends as single bytes
+    (UTF-16 and UTF-32 don't and are refused); bytes that it doesn't define are an
+    error, never replaced. A UTF-8 byte order mark at the start of a file is dropped.
+    Lines are numbered from 1 in every file. A large file is read by several tasks:
+    lines are numbered within each split and shifted by the lines of earlier splits.
     """
+    if encoding.upper().startswith(("UTF-16", "UTF-32")):
+        raise ValueError(f"{encoding} can't be read line by line; convert the files to UTF-8 first")
     shared_dir(spark)
-    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    reader = spark.read.option("recursiveFileLookup", "true")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     split = ["file_name", "_start"]
     lines = (
         reader.text(folder)
         .select(
-            F.col("_metadata.file_path").alias("file_name"),
+            url_text(F.col("_metadata.file_path")).alias("file_name"),
             F.col("_metadata.file_block_start").alias("_start"),
             F.monotonically_increasing_id().alias("_row"),
-            F.regexp_replace(F.decode(F.col("value").cast("binary"), encoding), r"\r\z", "").alias("value"),
+            F.decode(F.col("value").cast("binary"), encoding).alias("value"),
         )
         .checkpoint()
     )
@@ -84,6 +75,11 @@ def read_text_files(
     )
 
 
+def url_text(url: Column) -> Column:
+    """The text that a URL spells with percent signs; a plus sign stands for itself."""
+    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+
+
 def is_blank(value: Column) -> Column:
     """An empty line (whitespace is content)."""
     return value == F.lit("")

@@ -61,7 +61,7 @@ def classify_customer_lines(routed: DataFrame) -> DataFrame:
     f = F.col("_f")
     custkey = parse_integer(field(f, 0), "bigint")
     nationkey = parse_integer(field(f, 3), "int")
-    acctbal = parse_decimal(field(f, 5), 18, 2)
+    acctbal = parse_decimal(field(f, 5), 18, 2, max_fraction_digits=2)
     typed = computed_once(
         df,
         ["file_name", "line_no", "source", "value"],

@@ -18,7 +18,6 @@ TOKEN = re.compile(r"[^ \t\n\x0b\x0c\r]+")
 INT = re.compile(r"[+-]?[0-9]+")
 DEC4 = re.compile(r"[+-]?(?:[0-9]+(?:\.[0-9]{0,4})?|\.[0-9]{1,4})")
 DEC2 = re.compile(r"[+-]?(?:[0-9]+(?:\.[0-9]{0,2})?|\.[0-9]{1,2})")
-DEC = re.compile(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)")
 MDY = re.compile(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})")
 YMD = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})")
 DIGITS = re.compile(r"[0-9]+")
@@ -289,7 +288,7 @@ def customer_lines(folder):
         if r["source"] != "customer":
             continue
         f = tbl_fields(r["value"])
-        ok = len(f) == 8 and _int(f[0]) is not None and _int(f[3], 32) is not None and DEC.fullmatch(f[5])
+        ok = len(f) == 8 and _int(f[0]) is not None and _int(f[3], 32) is not None and DEC2.fullmatch(f[5])
         out.append({**r, "valid": bool(ok), "f": f})
     return out
 

@@ -72,3 +72,10 @@ def test_strict_numbers_and_dates(spark):
     d = one_col(spark, ["2/29/2023", "2/29/2024", "4/3/202", "1/8/2023", "001/2/2024", "1/2/+12024", "1/2/2024\r"])
     assert [r[0] for r in d.select(values.parse_month_day_year(F.col("v"))).collect()] == [
         None, dt.date(2024, 2, 29), None, dt.date(2023, 1, 8), None, None, None]
+
+
+def test_double_text_has_no_exponent_for_amounts(spark):
+    values = {12345678.5: "12345678.5", 1e7: "10000000.0", 0.0004: "0.0004", -23456789.12: "-23456789.12", 14.0: "14.0",
+              123456789012345.67: "123456789012345.67", 1e300: "1.0E300"}
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert {r["v"]: r["t"] for r in df.select("v", labels.double_text(F.col("v")).alias("t")).collect()} == values

@@ -5,6 +5,11 @@ All rows are made up for these tests.
 
 from __future__ import annotations
 
+import os
+import random
+
+import pytest
+
 from linefold.sources import lines as line_io
 from linefold.sources import shop, tbl, timetable
 
@@ -98,8 +103,6 @@ def test_tbl_routing_and_customer_choice(spark):
 
 
 def test_text_folder_reader(spark, scratch):
-    import os
-
     os.makedirs(f"{scratch}/in/a")
     with open(f"{scratch}/in/a/one.csv", "wb") as fh:
         fh.write("x;1\r\ny;2\n\nZoë".encode("iso-8859-1"))
@@ -113,17 +116,7 @@ def test_text_folder_reader(spark, scratch):
                    ("two.txt", 1, "only line"), ("two.txt", 2, "")]
 
 
-def test_spread_only_when_input_has_few_splits(spark):
-    many = spark.range(100).repartition(8)
-    assert line_io.spread(many, 4) is many
-    few = spark.range(10).coalesce(1)
-    spread = line_io.spread(few, 4)
-    assert spread.rdd.getNumPartitions() == 4 and spread.count() == 10
-
-
 def test_line_numbers_of_a_file_read_in_splits(spark, scratch):
-    import os
-
     os.makedirs(f"{scratch}/in")
     values = [f"line {i}" * (i % 7) for i in range(5000)]
     with open(f"{scratch}/in/long.txt", "w") as fh:
@@ -135,3 +128,43 @@ def test_line_numbers_of_a_file_read_in_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
     assert sorted((r["line_no"], r["value"]) for r in rows) == list(enumerate(values, 1))
+
+
+@pytest.mark.parametrize("split_bytes", [7, 8, 9, 50, 1_000_000])
+def test_all_three_line_ends_in_files_read_in_splits(spark, scratch, split_bytes):
+    """Made-up text: accents in ISO-8859-1, blank lines, and every kind of line end."""
+    rng = random.Random(split_bytes)
+    files = {}
+    os.makedirs(f"{scratch}/in/deep")
+    for i in range(6):
+        lines = ["é" * rng.randrange(4) for _ in range(60)]
+        ends = [rng.choice(["\n", "\r\n", "\r"]) for _ in lines]
+        # A line feed after a lone carriage return would make one line end of the two.
+        for j in range(1, len(lines)):
+            if ends[j - 1] == "\r" and ends[j] == "\n" and not lines[j]:
+                lines[j] = "x"
+        name = f"é {i}+%20.{'csv' if i % 2 else 'weird'}"
+        files[name] = lines
+        with open(f"{scratch}/in/{'deep/' * (i % 2)}{name}", "wb") as fh:
+            fh.write("".join(map(str.__add__, lines, ends)).encode("iso-8859-1"))
+    usual = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        rows = line_io.read_text_files(spark, f"{scratch}/in", "ISO-8859-1").collect()
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    found = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["value"]) for r in rows)
+    assert found == sorted((name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1))
+
+
+def test_encodings_without_single_byte_line_ends_are_refused(spark, scratch):
+    with pytest.raises(ValueError):
+        line_io.read_text_files(spark, scratch, "utf-16le")
+
+
+def test_balances_with_three_decimals_go_to_quarantine(spark):
+    df = line_table(spark, "d/customers.tbl", ["1|A|a|1|p|1.234|S|c|", "2|B|a|1|p|1.23|S|c|"])
+    assert [r["custkey"] for r in tbl.customers(df).collect()] == [2]
+    assert [r["line_no"] for r in tbl.tbl_rejects(df).collect()] == [1]

@@ -9,7 +9,8 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from linefold.plans import ingest, jobs, orders, sales, transit, words
+from linefold.operators.sales import profit_by
+from linefold.plans import ingest, orders, sales, transit, words
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -54,5 +55,5 @@ def test_top_k_is_a_per_partition_top_k(spark, folder):
 def test_scans_read_only_needed_columns(spark, folder):
     plan = plan_text(words.word_count(spark, folder))
     assert "ReadSchema: struct<value:string>" in plan
-    plan = plan_text(jobs.abs_profit_by_customer_job(spark, folder))
+    plan = plan_text(profit_by(ingest.ingest_shop_exports(spark, folder), ["customer_id"]))
     assert "ReadSchema: struct<customer_id:string,profit:decimal(18,4)>" in plan

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from linefold.plans import jobs
+from linefold.plans import ingest, jobs
 
 TT_HEADER = "course;stop_code;stop_sequence;stop_name;route_short_name;trip_headsign;direction_id;departure_time;pickup_type"
 
@@ -93,3 +93,13 @@ def test_order_totals_program(spark, scratch):
     totals = jobs.run_customer_order_totals(spark, f"{scratch}/tbl", f"{scratch}/out/tot", "r1", input_format="text")
     assert sorted(tuple(r) for r in totals.collect()) == [(1, "Ash, J", 12.0), (2, "Birch", 0.0)]
     assert sorted(written_lines(f"{scratch}/out/tot-r1")) == ["Ash, J\t12.0", "Birch\t0.0"]
+
+
+def test_programs_read_text_in_its_own_encoding(spark, scratch):
+    write_text(f"{scratch}/old/notes.txt", "café\rcafé\r\nthé\n", "iso-8859-1")
+    counts = jobs.run_frequent_words(spark, f"{scratch}/old", f"{scratch}/out/w", "r1", 1, "text", "ISO-8859-1")
+    assert sorted(tuple(r) for r in counts.collect()) == [("café", 2), ("thé", 1)]
+    lines = ingest.run_text_import(spark, f"{scratch}/old", f"{scratch}/out/lines", "r1", "ISO-8859-1")
+    assert sorted((r["line_no"], r["value"]) for r in lines.collect()) == [(1, "café"), (2, "café"), (3, "thé")]
+    again = jobs.run_frequent_words(spark, f"{scratch}/out/lines-r1", f"{scratch}/out/w", "r2", 1)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, counts.collect()))
