@@ -9,9 +9,9 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from linefold.plans import ingest, jobs, orders, sales, transit, words
+from linefold.plans import ingest, jobs, journeys, orders, reports, sales, transit, words
 
-TABLES = ["timetable_lines", "shop_export_lines", "legacy_shop_bytes", "tbl_dir_lines", "prose_lines"]
+TABLES = ["timetable_lines", "timetable_revision_lines", "shop_export_lines", "legacy_shop_bytes", "tbl_dir_lines", "prose_lines"]
 
 CASES = [
     (ingest.ingest_timetable, ingest.INGEST_TIMETABLE_SQL),
@@ -61,6 +61,17 @@ CASES = [
     (transit.top_k_bus_stations, transit.TOP_K_BUS_STATIONS_SQL),
     (transit.station_pair_travel_time, transit.STATION_PAIR_TRAVEL_TIME_SQL),
     (sales.late_rows_by_delivery_month, sales.LATE_ROWS_BY_DELIVERY_MONTH_SQL),
+    (journeys.earliest_arrivals_job, journeys.EARLIEST_ARRIVALS_SQL),
+    (journeys.fleet_needed_job, journeys.FLEET_NEEDED_SQL),
+    (journeys.timetable_consistency_job, journeys.TIMETABLE_CONSISTENCY_SQL),
+    (journeys.timetable_revision_changes_job, journeys.TIMETABLE_REVISION_CHANGES_SQL),
+    (journeys.connection_waits, journeys.CONNECTION_WAITS_SQL),
+    (journeys.station_service_blocks, journeys.STATION_SERVICE_BLOCKS_SQL),
+    (reports.products_bought_together_job, reports.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (reports.customer_retention_job, reports.CUSTOMER_RETENTION_SQL),
+    (reports.customer_history_job, reports.CUSTOMER_HISTORY_SQL),
+    (reports.yearly_sales_report_job, reports.YEARLY_SALES_REPORT_SQL),
+    (reports.prose_search_index_job, reports.PROSE_SEARCH_INDEX_SQL),
 ]
 
 
