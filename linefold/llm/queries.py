@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefold.llm import decontaminate, language, licenses, mixing, outliers, packing, quality, similarity, token_counts, warc
+from linefold.llm import byte_pairs, decontaminate, language, licenses, mixing, outliers, packing, quality, similarity, token_counts, warc
 from linefold.session import new_run_id, work_path
 
 
@@ -100,3 +100,14 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = licenses.find_licenses(table(spark, sf_dir, "documents"))
     best = F.get("licenses", F.lit(0))
     return found.select("doc_id", best["license"].alias("license"), best["dice"].alias("dice"), "licenses")
+
+
+def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents encoded with the public byte-level vocabulary and decoded again: digests of both."""
+    vocabulary = byte_pairs.BytePairs.read(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes())
+    encoded = byte_pairs.encode_documents(table(spark, sf_dir, "documents"), vocabulary)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return byte_pairs.decode_documents(encoded, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
