@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefold.llm import byte_pairs, decontaminate, language, licenses, mixing, outliers, packing, quality, similarity, token_counts, warc
+from linefold.llm import byte_pairs, decontaminate, language, licenses, mixing, outliers, packing, phrases, quality, similarity, token_counts, warc
 from linefold.session import new_run_id, work_path
 
 
@@ -111,3 +111,8 @@ def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def telling_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, sf_dir, "documents"))
