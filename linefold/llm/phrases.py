@@ -2,18 +2,21 @@
 
 Each task counts phrases in a HAT-trie: a shallow trie on the digits of word ids,
 with hash tables as leaves that burst into smaller ones when they grow. When memory
-is full, the largest subtrees are spilled as sorted runs, which Spark merges.
-
-Most phrases are rare and can't matter. So the corpus is read three times: for words,
-for pairs of frequent words, and for all phrases made of frequent pairs. Which ids are
-frequent is told to the tasks as a set of bits of fixed size; where ids share a bit,
-some rare phrases are counted too, and are dropped by their exact counts.
+is full, the largest subtrees are spilled as sorted runs. Runs are dealt to partitions
+by the digits behind the first word's, so that a common first word makes no large one,
+and each partition merges its runs.
+
+Most phrases are rare and can't matter. So the corpus is read three times: for the ids
+of words, for those of phrases of frequent words, and for the frequent phrases
+themselves. Which ids are frequent is told to the tasks as a set of bits of fixed size;
+where ids share a bit, some rare phrases are counted too, and are dropped by their
+exact counts.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ IN_WORD = ~(PIECE_ENDS | byte_class((0x20, 0x20), (0x09, 0x09)))
 LONGEST = 4
 #: Phrases that a hash table holds before it bursts, and that a trie holds before it spills.
 BURST, FULL = 1 << 14, 1 << 20
+#: Text whose phrases one partition merges: some four million ids.
+BYTES_PER_PARTITION = 1 << 24
 #: Size of the sets of frequent ids: 8 MB each.
 FILTER_BITS = 1 << 26
 _FIRST_WORD = np.uint64(0xFFFF << 48)
@@ -41,19 +46,15 @@ class PhraseTrie:
         self.burst, self.full, self.size = burst, full, 0
         self.starts, self.tables = np.zeros(1, np.uint64), [{}]
 
-    def add(self, ids: np.ndarray, counts: np.ndarray, value: Callable[[int], bytes] | None = None) -> None:
-        """Count sorted distinct ids; value gives what to keep with the i-th one if it is new."""
+    def add(self, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Count sorted distinct ids."""
         bounds = np.searchsorted(ids, self.starts).tolist() + [len(ids)]
         keys, numbers = ids.tolist(), counts.tolist()
         for place in range(len(self.tables) - 1, -1, -1):
             table, first, last = self.tables[place], bounds[place], bounds[place + 1]
-            before = len(table)
-            for i in range(first, last):
-                entry = table.get(keys[i])
-                if entry is None:
-                    table[keys[i]] = [numbers[i], value(i) if value else None]
-                else:
-                    entry[0] += numbers[i]
+            before, counted = len(table), table.get
+            for key, number in zip(keys[first:last], numbers[first:last], strict=True):
+                table[key] = counted(key, 0) + number
             self.size += len(table) - before
             if len(table) > self.burst:
                 self._burst(place)
@@ -66,19 +67,20 @@ class PhraseTrie:
         if width < 1 << 48:
             return
         parts = [{} for _ in range(16)]
-        for key, entry in self.tables[place].items():
-            parts[(key - start) // width][key] = entry
+        for key, number in self.tables[place].items():
+            parts[(key - start) // width][key] = number
         self.tables[place : place + 1] = parts
         digits = np.array([start + digit * width for digit in range(16)], np.uint64)
         self.starts = np.concatenate([self.starts[:place], digits, self.starts[place + 1 :]])
 
-    def spill(self, leave: int = 0) -> Iterator[tuple[np.ndarray, list[int], list]]:
-        """Sorted runs of the largest subtrees, until no more than leave phrases remain."""
+    def spill(self, leave: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and counts of the largest subtrees, as sorted runs, until no more than leave phrases remain."""
         for table in sorted(self.tables, key=len, reverse=True):
             if self.size <= leave or not table:
                 return
-            keys = sorted(table)
-            yield np.array(keys, np.uint64).view(np.int64), [table[key][0] for key in keys], [table[key][1] for key in keys]
+            ids, counts = np.fromiter(table, np.uint64, len(table)), np.fromiter(table.values(), np.int64, len(table))
+            order = np.argsort(ids)
+            yield ids[order], counts[order]
             self.size -= len(table)
             table.clear()
 
@@ -118,71 +120,104 @@ def _member(ids: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def frequent_bits(counts: DataFrame, least: int) -> np.ndarray:
-    """The set of ids that occur at least so often, as bits."""
-    place = F.col("id").bitwiseAND(FILTER_BITS - 1)
-    frequent = counts.groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    blocks = frequent.groupBy(F.shiftright(place, 15).alias("block")).agg(F.bitmap_construct_agg(place.bitwiseAND((1 << 15) - 1)).alias("bits"))
-    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
-    for block, found in blocks.collect():
-        bits[block] = np.frombuffer(found, np.uint8)
-    return bits.ravel()
-
+def count_ids(documents: DataFrame, words: np.ndarray | None, partitions: int, longest: int = LONGEST, full: int = FULL) -> DataFrame:
+    """Sorted runs (part, ids, counts; binary) of the ids of words, or of phrases of the words in a set.
 
-def count_ids(documents: DataFrame, words: np.ndarray | None = None, full: int = FULL) -> DataFrame:
-    """Partial counts (lang, id, n) of words, or of pairs of the words in a set; without an id, n is how many words a language has."""
+    Without a part, n is how many words a language (lang) has in some texts.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(words)
+    names = ["lang", "n", "part", "ids", "counts"]
+    kinds = [pa.string(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+
+    def runs(trie: PhraseTrie, leave: int) -> Iterator[pa.RecordBatch]:
+        spilled = [*trie.spill(leave)]
+        if not spilled:
+            return
+        ids, counts = (np.concatenate(column) for column in zip(*spilled, strict=True))
+        part = (ids & ~_FIRST_WORD) % np.uint64(partitions)
+        order = np.lexsort((ids, part))
+        bounds = np.searchsorted(part[order], np.arange(partitions + 1, dtype=np.uint64))
+        rows = [
+            (None, None, i, ids[order[a:b]].tobytes(), counts[order[a:b]].astype("<u4").tobytes())
+            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if a < b
+        ]
+        yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie(full=full)
-        for part in (part for whole in batches for part in slices(whole)):
-            pieces = Pieces(part)
-            ids = pieces.ids
+        for text in (text for whole in batches for text in slices(whole)):
+            pieces = Pieces(text)
             if shared.value is None:
+                trie.add(*np.unique(pieces.ids, return_counts=True))
                 totals = np.bincount(pieces.language, minlength=len(pieces.languages))
-                yield _partial(pieces.languages, [None] * len(totals), totals)
+                nothing = [None] * len(totals)
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip((pieces.languages, totals, *[nothing] * 3), kinds, strict=True)], names)
             else:
-                ids = pieces.phrase_ids(2)[pieces.follows & _all_of(_member(ids, shared.value), 2)[: len(pieces.follows)]]
-            trie.add(*np.unique(ids, return_counts=True))
+                linked = pieces.follows & _all_of(_member(pieces.ids, shared.value), 2)[: len(pieces.follows)]
+                for length in range(2, longest + 1):
+                    trie.add(*np.unique(pieces.phrase_ids(length)[np.flatnonzero(_all_of(linked, length - 1))], return_counts=True))
             if trie.size > full:
-                yield from (_partial([None] * len(n), run, n) for run, n, _ in trie.spill(full // 2))
-        yield from (_partial([None] * len(n), run, n) for run, n, _ in trie.spill())
+                yield from runs(trie, full // 2)
+        yield from runs(trie, 0)
 
-    return documents.mapInArrow(count, "lang string, id long, n long")
+    return documents.mapInArrow(count, "lang string, n long, part int, ids binary, counts binary")
 
 
-def _partial(lang, ids, n) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(ids, pa.int64()), pa.array(n, pa.int64())], ["lang", "id", "n"])
+def frequent_bits(runs: DataFrame, least: int) -> np.ndarray:
+    """The set of ids that occur at least so often, as bits."""
+
+    def merge(part: pa.Table) -> pa.Table:
+        ids, counts = (np.frombuffer(b"".join(x.as_buffer() for x in part[name]), kind) for name, kind in (("ids", "<u8"), ("counts", "<u4")))
+        order = np.argsort(ids)
+        ids = ids[order]
+        first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+        often = np.add.reduceat(counts[order], first, dtype=np.int64) >= least
+        return pa.table({"place": pa.array((ids[first[often]] & np.uint64(FILTER_BITS - 1)).astype(np.int64))})
+
+    frequent = runs.where("part is not null").select("part", "ids", "counts").groupBy("part").applyInArrow(merge, "place long")
+    in_block = F.col("place").bitwiseAND((1 << 15) - 1)
+    blocks = frequent.groupBy(F.shiftright("place", 15).alias("block")).agg(F.bitmap_construct_agg(in_block).alias("bits"))
+    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for block, found in blocks.collect():
+        bits[block] = np.frombuffer(found, np.uint8)
+    return bits.ravel()
 
 
-def count_phrases(documents: DataFrame, words: np.ndarray, pairs: np.ndarray, longest: int = LONGEST, full: int = FULL) -> DataFrame:
-    """Exact partial counts (lang, phrase, size, n) of the words in a set and of the phrases that consist of pairs in a set."""
-    shared = documents.sparkSession.sparkContext.broadcast((words, pairs))
+def count_phrases(documents: DataFrame, words: np.ndarray, phrases: np.ndarray, longest: int = LONGEST) -> DataFrame:
+    """Exact partial counts (lang, phrase, size, n) of the words in one set and the phrases of them in another."""
+    shared = documents.sparkSession.sparkContext.broadcast((words, phrases))
+    names, kinds = ["lang", "phrase", "size", "n"], [pa.string(), pa.binary(), pa.int32(), pa.int64()]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PhraseTrie(full=full)
-        for part in (part for whole in batches for part in slices(whole)):
-            pieces = Pieces(part)
-            linked = pieces.follows & _member(pieces.phrase_ids(2), shared.value[1])[: len(pieces.follows)]
+        counts: dict[tuple, int] = {}
+        for text in (text for whole in batches for text in slices(whole)):
+            pieces = Pieces(text)
+            frequent = _member(pieces.ids, shared.value[0])
+            linked = pieces.follows & _all_of(frequent, 2)[: len(pieces.follows)]
             for length in range(1, longest + 1):
-                there = np.flatnonzero(_all_of(linked, length - 1) if length > 1 else _member(pieces.ids, shared.value[0]))
-                ids, first, counts = np.unique(pieces.phrase_ids(length)[there], return_index=True, return_counts=True)
-                where = there[first].tolist()
-                trie.add(ids, counts, lambda i: (pieces.languages[pieces.language[where[i]]], pieces.text(where[i], length), length))
-            if trie.size > full:
-                yield from map(_named, trie.spill(full // 2))
-        yield from map(_named, trie.spill())
+                there = np.flatnonzero(_all_of(linked, length - 1) if length > 1 else frequent)
+                ids = pieces.phrase_ids(length)[there]
+                if length > 1:
+                    known = _member(ids, shared.value[1])
+                    ids, there = ids[known], there[known]
+                _, first, numbers = np.unique(ids, return_index=True, return_counts=True)
+                for place, number in zip(there[first].tolist(), numbers.tolist(), strict=True):
+                    phrase = pieces.languages[pieces.language[place]], pieces.text(place, length), length
+                    counts[phrase] = counts.get(phrase, 0) + number
+            if len(counts) > FULL:
+                yield rows(counts)
+                counts.clear()
+        yield rows(counts)
+
+    def rows(counts: dict) -> pa.RecordBatch:
+        columns = [*zip(*counts, strict=True)] or [[]] * 3
+        arrays = [pa.array(x, kind) for x, kind in zip((*columns, [*counts.values()]), kinds, strict=True)]
+        arrays[1] = arrays[1].cast(pa.string())
+        return pa.RecordBatch.from_arrays(arrays, names)
 
     return documents.mapInArrow(count, "lang string, phrase string, size int, n long")
 
 
-def _named(run: tuple) -> pa.RecordBatch:
-    _, n, values = run
-    lang, phrase, size = zip(*values, strict=True)
-    arrays = [pa.array(lang, pa.string()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(size, pa.int32()), pa.array(n, pa.int64())]
-    return pa.RecordBatch.from_arrays(arrays, ["lang", "phrase", "size", "n"])
-
-
 def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = LONGEST, full: int = FULL) -> tuple[DataFrame, DataFrame]:
     """lang, phrase, size and a: all phrases of up to longest words that occur at least so often in a language; and lang, n: its words.
 
@@ -190,11 +225,13 @@ def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = LONGE
     between blanks, tabs and piece ends. A null text is empty, a null lang `und`.
     """
     texts = documents.select(F.col("text").cast("string"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    found = stored(count_ids(texts, full=full), "phrase_words")
-    words = frequent_bits(found.where("id is not null"), least)
-    pairs = frequent_bits(count_ids(texts, words, full), least)
-    counts = count_phrases(texts, words, pairs, longest, full).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a"))
-    totals = found.where("id is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = size // BYTES_PER_PARTITION + 1
+    found = stored(count_ids(texts, None, partitions, longest, full), "phrase_words")
+    words = frequent_bits(found, least)
+    phrases = frequent_bits(count_ids(texts, words, partitions, longest, full), least)
+    counts = count_phrases(texts, words, phrases, longest).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a"))
+    totals = found.where("part is null").groupBy("lang").agg(F.sum("n").alias("n"))
     return stored(counts.where(F.col("a") >= least), "frequent_phrases"), totals
 
 

@@ -55,8 +55,9 @@ def rows():
     return made + made[:40] + [(None, "en"), ("", None), (text(20_000), "en"), ("a b " * 3000, "fr"), (" , . ", "xx")]
 
 
-@pytest.mark.parametrize("full", [phrases.FULL, 50])
-def test_phrases_equal_plain_counts_also_when_spilled(spark, rows, full):
+@pytest.mark.parametrize("full,part_bytes", [(phrases.FULL, phrases.BYTES_PER_PARTITION), (50, 10_000)])
+def test_phrases_equal_plain_counts_also_when_spilled(spark, rows, monkeypatch, full, part_bytes):
+    monkeypatch.setattr(phrases, "BYTES_PER_PARTITION", part_bytes)
     documents = spark.createDataFrame([(text, lang, "clash", 1) for text, lang in rows], "text string, lang string, phrase string, n int").repartition(4)
     found = phrases.collocations(documents, least=5, top=60, full=full)
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
@@ -76,12 +77,12 @@ def test_trie_bursts_and_spills_whole_sorted_subtrees():
         expected_counts.update(dict(zip(ids.tolist(), counts.tolist())))
         trie.add(ids, counts)
         if trie.size > trie.full:
-            for run, n, _ in trie.spill(500):
-                keys = run.view(np.uint64).tolist()
+            for run, n in trie.spill(500):
+                keys = run.tolist()
                 assert keys == sorted(keys)
-                merged.update(dict(zip(keys, n)))
+                merged.update(dict(zip(keys, n.tolist())))
             assert trie.size <= 500
     assert len(trie.tables) > 16
-    for run, n, _ in trie.spill():
-        merged.update(dict(zip(run.view(np.uint64).tolist(), n)))
+    for run, n in trie.spill():
+        merged.update(dict(zip(run.tolist(), n.tolist())))
     assert merged == expected_counts and trie.size == 0
