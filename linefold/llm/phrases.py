@@ -17,9 +17,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -183,13 +186,16 @@ def frequent_bits(runs: DataFrame, least: int) -> np.ndarray:
     return bits.ravel()
 
 
-def count_phrases(documents: DataFrame, words: np.ndarray, phrases: np.ndarray, longest: int = LONGEST) -> DataFrame:
-    """Exact partial counts (lang, phrase, size, n) of the words in one set and the phrases of them in another."""
+def count_phrases(documents: DataFrame, words: np.ndarray, phrases: np.ndarray, partitions: int, least: int, longest: int = LONGEST) -> DataFrame:
+    """lang, phrase, size, a: exact counts, from least on, of the words in one set and the phrases of them in another.
+
+    Tasks pass their counts on as sorted runs too, compressed, since phrases in order share their beginnings.
+    """
     shared = documents.sparkSession.sparkContext.broadcast((words, phrases))
-    names, kinds = ["lang", "phrase", "size", "n"], [pa.string(), pa.binary(), pa.int32(), pa.int64()]
+    names, kinds = ["lang", "part", "phrases", "counts"], [pa.string(), pa.int32(), pa.binary(), pa.binary()]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple, int] = {}
+        counts: dict[tuple[str, int, bytes], int] = {}
         for text in (text for whole in batches for text in slices(whole)):
             pieces = Pieces(text)
             frequent = _member(pieces.ids, shared.value[0])
@@ -200,22 +206,35 @@ def count_phrases(documents: DataFrame, words: np.ndarray, phrases: np.ndarray,
                 if length > 1:
                     known = _member(ids, shared.value[1])
                     ids, there = ids[known], there[known]
-                _, first, numbers = np.unique(ids, return_index=True, return_counts=True)
-                for place, number in zip(there[first].tolist(), numbers.tolist(), strict=True):
-                    phrase = pieces.languages[pieces.language[place]], pieces.text(place, length), length
+                ids, first, numbers = np.unique(ids, return_index=True, return_counts=True)
+                parts = ((ids & ~_FIRST_WORD) % np.uint64(partitions)).tolist()
+                for part, place, number in zip(parts, there[first].tolist(), numbers.tolist(), strict=True):
+                    phrase = pieces.languages[pieces.language[place]], part, pieces.text(place, length)
                     counts[phrase] = counts.get(phrase, 0) + number
             if len(counts) > FULL:
-                yield rows(counts)
+                yield runs(counts)
                 counts.clear()
-        yield rows(counts)
+        yield runs(counts)
+
+    def runs(counts: dict[tuple[str, int, bytes], int]) -> pa.RecordBatch:
+        rows = []
+        for (lang, part), run in groupby(sorted(counts), key=lambda phrase: phrase[:2]):
+            run = [*run]
+            text = zstandard.compress(b"\n".join(phrase for *_, phrase in run), 1)
+            rows.append((lang, part, text, np.array([counts[phrase] for phrase in run], "<u4").tobytes()))
+        columns = [*zip(*rows, strict=True)] or [[]] * len(names)
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)], names)
 
-    def rows(counts: dict) -> pa.RecordBatch:
-        columns = [*zip(*counts, strict=True)] or [[]] * 3
-        arrays = [pa.array(x, kind) for x, kind in zip((*columns, [*counts.values()]), kinds, strict=True)]
-        arrays[1] = arrays[1].cast(pa.string())
-        return pa.RecordBatch.from_arrays(arrays, names)
+    def merge(key: tuple, part: pa.Table) -> pa.Table:
+        found = [phrase for run in part["phrases"] for phrase in zstandard.decompress(run.as_py()).split(b"\n")]
+        counts = np.frombuffer(b"".join(part["counts"].to_pylist()), "<u4").astype(np.int64)
+        sums = pa.table({"phrase": pa.array(found, pa.binary()), "a": counts}).group_by("phrase").aggregate([("a", "sum")])
+        sums = sums.filter(pc.greater_equal(sums["a_sum"], least))
+        size = pc.add(pc.count_substring(sums["phrase"], " "), 1).cast(pa.int32())
+        return pa.table({"lang": pa.array([key[0].as_py()] * len(sums), pa.string()), "phrase": sums["phrase"].cast(pa.string()), "size": size, "a": sums["a_sum"]})
 
-    return documents.mapInArrow(count, "lang string, phrase string, size int, n long")
+    found = documents.mapInArrow(count, "lang string, part int, phrases binary, counts binary")
+    return found.groupBy("lang", "part").applyInArrow(merge, "lang string, phrase string, size int, a long")
 
 
 def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = LONGEST, full: int = FULL) -> tuple[DataFrame, DataFrame]:
@@ -230,9 +249,9 @@ def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = LONGE
     found = stored(count_ids(texts, None, partitions, longest, full), "phrase_words")
     words = frequent_bits(found, least)
     phrases = frequent_bits(count_ids(texts, words, partitions, longest, full), least)
-    counts = count_phrases(texts, words, phrases, longest).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a"))
+    counts = count_phrases(texts, words, phrases, partitions, least, longest)
     totals = found.where("part is null").groupBy("lang").agg(F.sum("n").alias("n"))
-    return stored(counts.where(F.col("a") >= least), "frequent_phrases"), totals
+    return stored(counts, "frequent_phrases"), totals
 
 
 def collocations(documents: DataFrame, least: int = 30, longest: int = LONGEST, top: int = 2000, full: int = FULL) -> DataFrame:
