@@ -57,6 +57,8 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each text, and a score from 0 to 1 by the narrowest margin that it won."""
+        if not self.families:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         grams, starts, ends = trigrams(texts)
         root = np.sqrt(np.maximum(ends - starts, 1))
         margins = {}
@@ -83,12 +85,12 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAG
     """A model of the languages in labelled (doc_id, text, lang); null languages and texts are left out.
 
     Fitted on about rows_per_language documents of each language, chosen by the
-    hash of their id and read whole.
+    hash of their id and read whole. Without any, every text is undetermined.
     """
     labelled = labelled.select("doc_id", F.col("text").cast("string"), "lang").dropna()
     counts = dict(labelled.groupBy("lang").count().collect())
     if not counts:
-        raise ValueError("no labelled document to learn languages from")
+        return LanguageModel({}, [], np.zeros((0, BUCKETS), np.float32))
     shares = F.create_map(*(F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, rows_per_language / n)))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
     sample, languages = Sample.collect(chosen.select("text", F.col("lang").alias("target")).mapInArrow(_count, "target string, columns array<int>, entries array<float>"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
+ENTRIES_AT_A_TIME = 1 << 20
+
+
 @dataclass
 class Sample:
     """Rows of a sparse matrix: entry i is values[i] in row rows[i] and column columns[i]."""
@@ -20,21 +25,26 @@ class Sample:
     @classmethod
     def collect(cls, frame: DataFrame) -> tuple[Sample, np.ndarray]:
         """From a frame of target, columns (array<int>) and entries (array<float>); also the targets."""
-        found = frame.select("target", "columns", "entries").toPandas()
-        lengths = found["columns"].map(len).to_numpy(np.int64)
-        joined = [np.concatenate([np.zeros(0), *found[name]]) for name in ("columns", "entries")]
-        rows = np.repeat(np.arange(len(found)), lengths)
-        return cls(rows, joined[0].astype(np.int32), joined[1].astype(np.float32), len(found)), found["target"].to_numpy()
+        found = frame.select("target", "columns", "entries").toArrow().combine_chunks()
+        targets = found["target"].to_numpy()
+        lengths = pc.list_value_length(found["columns"]).to_numpy()
+        # 32-bit copies of the entries alone, so that the table can be let go
+        columns, values = (pc.list_flatten(found[name]).to_numpy().copy() for name in ("columns", "entries"))
+        return cls(np.repeat(np.arange(len(found), dtype=np.int32), lengths), columns, values, len(found)), targets
+
+    def _runs(self) -> Iterator[slice]:
+        """The entries, so many at a time that 64-bit products of them take little room."""
+        return (slice(start, start + ENTRIES_AT_A_TIME) for start in range(0, len(self.rows), ENTRIES_AT_A_TIME))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.size)
+        return sum((np.bincount(self.rows[run], self.values[run] * weights[self.columns[run]], self.size) for run in self._runs()), np.zeros(self.size))
 
     def transposed_times(self, by_row: np.ndarray, width: int) -> np.ndarray:
-        return np.bincount(self.columns, self.values * by_row[self.rows], width)
+        return sum((np.bincount(self.columns[run], self.values[run] * by_row[self.rows[run]], width) for run in self._runs()), np.zeros(width))
 
     def take(self, chosen: np.ndarray) -> Sample:
         """The rows that a boolean mask marks."""
-        entries, place = chosen[self.rows], np.cumsum(chosen) - 1
+        entries, place = chosen[self.rows], (np.cumsum(chosen) - 1).astype(np.int32)
         return Sample(place[self.rows[entries]], self.columns[entries], self.values[entries], int(chosen.sum()))
 
 

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from linefold.llm.textwords import SPACED, find_words, slices
 
@@ -154,8 +153,8 @@ def pack(documents: DataFrame, tokenizer_json: str, window: int = WINDOW, end_id
     """Place every token piece in a sequence of at most window tokens.
 
     Returns doc_id, start, length, doc_tokens, sequence_id, offset and ids, the
-    token ids of the piece. Within a sequence the pieces follow each other without
-    a gap, so their ids by offset are the sequence. Documents are dealt to shards by
+    token ids of the piece as little-endian 32-bit integers. Within a sequence the
+    pieces follow each other without a gap, so their ids by offset are the sequence. Documents are dealt to shards by
     hash, so that no task packs more than a shard; rows that are equal are packed
     as often as they occur, and an empty table gives no rows.
     """
@@ -166,20 +165,12 @@ def pack(documents: DataFrame, tokenizer_json: str, window: int = WINDOW, end_id
     def place(shard: pa.Table) -> pa.Table:
         # documents that share an id are told apart by their tokens
         checks = np.fromiter((zlib.crc32(ids.as_buffer()) for ids in shard["ids"]), np.int64, len(shard))
-        shard = shard.take(pa.array(np.lexsort((checks, shard["start"].to_numpy(), shard["doc_id"].to_numpy()))))
-        lengths = shard["length"].to_numpy()
-        sequences, offsets = best_fit_decreasing(lengths, window)
-        ids = np.frombuffer(b"".join(piece.as_buffer() for piece in shard["ids"]), "<i4")
-        bounds = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
-        placed = {"sequence_id": shard["shard"].to_numpy() + sequences * shards, "offset": offsets, "ids": pa.ListArray.from_arrays(bounds, pa.array(ids))}
+        order = np.lexsort((checks, shard["start"].to_numpy(), shard["doc_id"].to_numpy()))
+        sequences, offsets = np.zeros((2, len(shard)), np.int64)
+        sequences[order], offsets[order] = best_fit_decreasing(shard["length"].to_numpy()[order], window)
+        # the ids stay where they are, so a task holds them once
+        placed = {"sequence_id": pa.array(shard["shard"].to_numpy() + sequences * shards), "offset": pa.array(offsets), "ids": shard["ids"]}
         return pa.table({**{name: shard[name] for name in ("doc_id", "start", "length", "doc_tokens")}, **placed})
 
-    schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
+    schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     return dealt.groupBy("shard").applyInArrow(place, schema)
-
-
-@F.arrow_udf(LongType())
-def ids_crc32(ids: pa.Array) -> pa.Array:
-    """The CRC-32 of each list of ids as little-endian 32-bit integers."""
-    bounds, data = ids.offsets.to_numpy(), memoryview(ids.values.to_numpy().astype("<i4", copy=False)).cast("B")
-    return pa.array([zlib.crc32(data[4 * start : 4 * end]) for start, end in pairwise(bounds.tolist())], pa.int64())

@@ -58,7 +58,7 @@ class QualityModel:
     def acceptable(self, texts: pa.Array) -> np.ndarray:
         rows, columns, values = features(texts)
         odds = [np.bincount(rows, values * weights[columns], len(texts)) for weights in self.weights]
-        return np.prod([1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in odds], axis=0)
+        return np.prod([np.ones(len(texts)), *(1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in odds)], axis=0)
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> QualityModel:
@@ -67,12 +67,13 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows_per_class: int = R
     Fitted on about rows_per_class documents of each combination of labels, chosen
     by the hash of their id and read whole; the log-odds are then set to how
     frequent the labels are. Labels with a null or without a text are left out.
+    Without any label, all texts count as acceptable.
     """
     classes = (F.col("quality") + 2 * F.col("toxic")).cast("int")
     labels = labels.select("doc_id", classes.alias("target")).dropna()
     counts = dict(labels.groupBy("target").count().collect())
     if not counts:
-        raise ValueError("no labels to learn quality from")
+        return QualityModel(np.zeros((0, BUCKETS + _STYLE), np.float32))
     shares = F.create_map(*(F.lit(x) for target, n in sorted(counts.items()) for x in (target, rows_per_class / n)))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < shares[F.col("target")] * (1 << 20))
     rows = documents.select("doc_id", F.col("text").cast("string")).dropna().join(F.broadcast(chosen), "doc_id")

@@ -29,7 +29,7 @@ def word_tokenizer() -> str:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens: one row per piece of a document, with a checksum of its packed ids."""
     pieces = packing.pack(table(spark, sf_dir, "documents"), word_tokenizer())
-    return pieces.select("doc_id", "start", "length", packing.ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ import os
 import random
 import re
 import textwrap
-import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -71,12 +70,12 @@ def test_packing_places_every_id_once(documents, nothing, texts):
 
     source = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
     packed = packing.pack(documents, source, window=256)
-    rows = packed.withColumn("ids_crc32", packing.ids_crc32("ids")).collect()
+    rows = packed.collect()
     tokenizer, ids = Tokenizer.from_str(source), {}
     for row in sorted(rows, key=lambda r: (r.doc_id, r.start)):
         assert len(ids.setdefault(row.doc_id, [])) == row.start
-        assert row.ids_crc32 == zlib.crc32(np.array(row.ids, "<u4").tobytes())
-        ids[row.doc_id] += row.ids
+        ids[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
+        assert len(row.ids) == 4 * row.length
     assert ids == {i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for i, text in enumerate(texts)}
     filled = {}
     for row in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
@@ -90,8 +89,8 @@ def test_packing_places_every_id_once(documents, nothing, texts):
 def test_packed_rows_of_the_pipeline_hold_their_ids(spark):
     docs = spark.createDataFrame([(1, "one small text"), (2, None)], "doc_id long, text string")
     rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
-    assert [len(row.ids) for row in rows] == [row.length for row in rows]
-    assert {row.doc_id: row.ids[-1] for row in rows} == {1: packing.END_ID, 2: packing.END_ID}
+    assert [len(row.ids) for row in rows] == [4 * row.length for row in rows]
+    assert {row.doc_id: np.frombuffer(row.ids, "<u4")[-1] for row in rows} == {1: packing.END_ID, 2: packing.END_ID}
 
 
 def test_best_fit_takes_the_tightest_sequence():
@@ -229,3 +228,16 @@ def test_held_out_languages_and_quality(spark, data_root):
     rates = dict(judged.join(labels.where("doc_id % 3 = 0 and toxic = 0"), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert rates[1] > 0.9 > 0.6 > rates[0]
     assert not any(r.kept for r in quality.judge_documents(odd, model, F.lit("x"), F.lit(None)).collect())
+
+
+def test_nothing_to_learn_from(spark, documents, nothing):
+    """Without labels every text with a letter is kept and no language is known; empty tables give no rows."""
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    model = quality.fit_quality(documents, labels)
+    judged = quality.judge_documents(documents, model, F.col("source"), F.col("lang"))
+    assert all(row.kept == bool(re.search(r"[^\W\d_]", row.document.text or "")) for row in judged.collect())
+    unknown = language.fit_languages(nothing)
+    assert {(row.lang_pred, row.score) for row in language.identify(documents, unknown).collect()} == {("und", 0.0)}
+    assert quality.judge_documents(nothing, model, F.col("source"), F.col("lang")).collect() == []
+    assert language.identify(nothing, unknown).collect() == []
+    assert mixing.score_documents(nothing, F.lit(True)).collect() == []
