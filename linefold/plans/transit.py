@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linefold.functions.text import file_own_name
 from linefold.operators import graph, learn, transit
 from linefold.plans import tables
+from linefold.sources import timetable
 
 HUB_STATION = "PORTE DU LEVANT"
 
@@ -75,12 +77,34 @@ def station_rank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.page_rank(graph.stations(stops), graph.directed_links(stops))
 
 
+def _is_late_patch() -> Column:
+    return file_own_name(F.col("file_name")) == "late_patch.csv"
+
+
 def departure_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Departures per station and hour forecast for the revision made of the
-    late patch files, from a model of the regular timetable files."""
-    dep = tables.departures(spark, folder)
-    is_patch = F.substring_index(F.col("file_name"), "/", -1).startswith("late_patch")
-    return learn.departure_count_forecast(dep, is_patch)
+    """Departures per station and hour to expect once late courses have joined the
+    current timetable, of which only their number is known. Stations and hours that
+    only late courses serve have a row too, with nothing to expect there."""
+    departures = tables.departures(spark, folder)
+    n_courses = departures.select("course").distinct().count()
+    forecast = learn.departure_forecast(departures.where(~_is_late_patch()), n_courses)
+    served = departures.select("station", "hour").distinct()
+    return served.join(forecast, ["station", "hour"], "left").fillna(0, ["n_current", "n_forecast"])
+
+
+def departure_count_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast from the regular files beside the actual departures of the late
+    courses and of the revised timetable."""
+    departures = tables.departures(spark, folder)
+    is_late = _is_late_patch()
+    targets = {
+        "late_patch": departures.where(is_late),
+        "revision": timetable.departures(tables.lines(spark, folder, tables.TIMETABLE_REVISION)),
+    }
+    late, revision = (
+        learn.forecast_accuracy(departures.where(~is_late), target).select(F.lit(name).alias("target"), "*") for name, target in targets.items()
+    )
+    return late.unionByName(revision)
 
 
 # DuckDB SQL stating each query's result over the line tables.

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from linefold.operators.learn import forecast_accuracy
 from linefold.plans import learn, tables, transit
 
 
@@ -51,3 +52,38 @@ def test_forecast_tracks_current_counts(spark, data_root):
     var_c = sum((c - mean_c) ** 2 for c in current)
     var_f = sum((f - mean_f) ** 2 for f in forecast)
     assert cov / (var_c * var_f) ** 0.5 > 0.5
+
+
+def test_forecasts_keep_their_error_bounds(spark, data_root):
+    for tables_of in ("odd", "sf0.001", "sf0.01"):
+        rows = transit.departure_count_forecast_accuracy(spark, os.path.join(data_root, tables_of)).collect()
+        late, revised = ([r for r in rows if r["target"] == target] for target in ("late_patch", "revision"))
+        assert len({(r["target"], r["station"], r["hour"]) for r in rows}) == len(rows)
+        assert sum((r["forecast"] - r["actual"]) ** 2 for r in late) <= 2 * sum(r["actual"] for r in late)
+        assert sum(abs(r["forecast"] - r["actual"]) for r in revised) <= 0.2 * sum(r["actual"] for r in revised)
+
+
+def test_where_target_courses_run_changes_no_forecast(spark):
+    """Made-up courses: the second target has the first one's, moved to another station."""
+    schema = "course string, station string, hour string"
+    current = spark.createDataFrame([("a", "X", "8"), ("a", "Y", "8"), ("b", "X", "8"), ("b", "X", "9")], schema)
+    for station in ("X", "Z"):
+        target = spark.createDataFrame([("c", station, "8"), ("c", station, "8")], schema)
+        found = {(r["station"], r["hour"]): (r["actual"], r["forecast"]) for r in forecast_accuracy(current, target).collect()}
+        assert {key: forecast for key, (_, forecast) in found.items() if key[0] != "Z"} == {("X", "8"): 1.0, ("Y", "8"): 0.5, ("X", "9"): 0.5}
+        assert found[station, "8"][0] == 2
+
+
+def test_segment_profiles_add_up_and_explain_the_customers(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    customers, profiles = learn.customer_segments(spark, folder).collect(), learn.customer_segments_profile(spark, folder).collect()
+    assert [r["segment"] for r in profiles] == [1, 2, 3, 4]
+    assert [r["mean_profit"] for r in profiles] == sorted((r["mean_profit"] for r in profiles), reverse=True)
+    assert sum(r["n_customers"] for r in profiles) == len(customers)
+    shares = []
+    for mean, figure in (("mean_recency", "recency_days"), ("mean_frequency", "n_orders"), ("mean_profit", "net_profit"), ("mean_discount", "avg_discount")):
+        overall = sum(r[figure] for r in customers) / len(customers)
+        assert abs(sum(r["n_customers"] * r[mean] for r in profiles) / len(customers) - overall) < 1e-6 * max(1, abs(overall))
+        explained = sum(r["n_customers"] * (r[mean] - overall) ** 2 for r in profiles)
+        shares.append(explained / sum((r[figure] - overall) ** 2 for r in customers))
+    assert sum(shares) / 4 >= 0.2
