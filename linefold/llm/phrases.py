@@ -35,6 +35,8 @@ IN_WORD = ~(PIECE_ENDS | byte_class((0x20, 0x20), (0x09, 0x09)))
 LONGEST = 4
 #: Phrases that a hash table holds before it bursts, and that a trie holds before it spills.
 BURST, FULL = 1 << 14, 1 << 20
+#: Phrases that a task holds as text before it passes them on; each takes some 250 bytes.
+TEXTS_HELD = 1 << 18
 #: Text whose phrases one partition merges: some four million ids.
 BYTES_PER_PARTITION = 1 << 24
 #: Size of the sets of frequent ids: 8 MB each.
@@ -211,7 +213,7 @@ def count_phrases(documents: DataFrame, words: np.ndarray, phrases: np.ndarray,
                 for part, place, number in zip(parts, there[first].tolist(), numbers.tolist(), strict=True):
                     phrase = pieces.languages[pieces.language[place]], part, pieces.text(place, length)
                     counts[phrase] = counts.get(phrase, 0) + number
-            if len(counts) > FULL:
+            if len(counts) > TEXTS_HELD:
                 yield runs(counts)
                 counts.clear()
         yield runs(counts)
