@@ -1,15 +1,17 @@
 """Merging arriving files into keyed tables, and incremental ingest.
 
-Each arriving file is applied once: a ledger beside the table has the delivery
+Each arriving file is applied once. A ledger (``<out>/files``) has the delivery
 (the landing folder) that each file was taken from. Later parts of that delivery
 are applied too; another delivery of the file adds nothing, also when both
-arrive in one micro-batch. Each micro-batch writes the new table state and
-its ledger entries as version ``batch_id`` (see
-:mod:`linefold.streaming.versions`), computed from versions below it, so a
-replay after a stop rewrites identical rows.
+arrive in one micro-batch.
+
+Tables are Parquet, partitioned by ``load``: one load for each time that a
+micro-batch is applied. Its ledger entries are written last, in one file, and
+readers take only loads that the ledger has. So a load that was cut off never
+shows, and a micro-batch that is in the ledger isn't applied again.
 
 The per-key tables are merged by adding the batch's partial aggregates to the
-previous state (a union and a two-phase aggregate), never by recomputing from
+newest load (a union and a two-phase aggregate), never by recomputing from
 all files.
 """
 
@@ -20,11 +22,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linefold.session import new_run_id
 from linefold.sources import shop, tbl
 from linefold.streaming.counts import read_line_stream
-from linefold.streaming.versions import read_latest, read_log, write_version
 
-FILES = "file_name string, delivery string"
+LEDGER = "file_name string, delivery string, batch_id bigint"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, load string").parquet(path)
+
+
+def read_newest(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+    """The newest load of a table that every load holds whole; before the first one it is empty."""
+    newest = _read(spark, f"{out}/files", LEDGER).agg(F.max_by("load", "batch_id")).first()[0]
+    return _read(spark, f"{out}/{name}", schema).where(F.col("load") == F.lit(newest)).drop("load")
+
+
+def read_all_loads(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+    """The rows of all loads of a table that every load adds to."""
+    loads = _read(spark, f"{out}/files", LEDGER).select("load").distinct()
+    return _read(spark, f"{out}/{name}", schema).join(loads, "load", "left_semi").drop("load")
+
+
+def _write(rows: DataFrame, path: str, load: str) -> None:
+    rows.withColumn("load", F.lit(load)).write.mode("append").partitionBy("load").parquet(path)
 
 
 def _landing_folder(path_col: str = "_path") -> F.Column:
@@ -51,18 +73,28 @@ def run_file_merge(
     spark: SparkSession,
     landing: str,
     out: str,
-    apply: Callable[[DataFrame, int], None],
+    tables: dict[str, str],
+    apply: Callable[[DataFrame], dict[str, DataFrame]],
 ) -> None:
-    """Run ``apply(fresh_lines, batch_id)`` for every micro-batch of files
-    landed since the last run, then record the batch's files in the ledger."""
-    ledger = f"{out}/files"
+    """For every micro-batch of files landed since the last run, write what
+    ``apply(fresh_lines)`` returns for each of ``tables`` (name and schema)."""
+    for name, schema in {"files": LEDGER, **tables}.items():
+        empty = spark.createDataFrame([], f"{schema}, load string")
+        empty.write.mode("ignore").partitionBy("load").parquet(f"{out}/{name}")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        applied = read_log(spark, ledger, FILES, below=batch_id)
+        applied = _read(spark, f"{out}/files", LEDGER)
+        if not applied.where(F.col("batch_id") == batch_id).isEmpty():
+            return
         lines = fresh_lines(batch, applied).persist()
         try:
-            apply(lines.drop("delivery"), batch_id)
-            write_version(lines.select("file_name", "delivery").distinct(), ledger, batch_id)
+            if lines.isEmpty():
+                return
+            load = new_run_id()
+            for name, rows in apply(lines.drop("delivery")).items():
+                _write(rows, f"{out}/{name}", load)
+            files = lines.select("file_name", "delivery", F.lit(batch_id).cast("bigint").alias("batch_id")).distinct()
+            _write(files.repartition(1), f"{out}/files", load)
         finally:
             lines.unpersist()
 
@@ -84,27 +116,26 @@ PROFIT_STATE = "customer_id string, abs_profit decimal(28,4), net_profit decimal
 def customer_profit_upsert(spark: SparkSession, landing: str, out: str) -> None:
     """Merge arriving retail export files into ``<out>/profit`` keyed by
     customer_id (update existing customers, insert new ones)."""
-    table = f"{out}/profit"
 
-    def apply(lines: DataFrame, batch_id: int) -> None:
+    def apply(lines: DataFrame) -> dict[str, DataFrame]:
         delta = shop.sales(lines).groupBy("customer_id").agg(
             F.sum(F.abs("profit")).alias("abs_profit"),
             F.sum("profit").alias("net_profit"),
             F.count(F.lit(1)).alias("n_lines"),
         )
-        base = read_latest(spark, table, PROFIT_STATE, below=batch_id)
+        base = read_newest(spark, out, "profit", PROFIT_STATE)
         merged = base.unionByName(delta, allowMissingColumns=False).groupBy("customer_id").agg(
             F.sum("abs_profit").cast("decimal(28,4)").alias("abs_profit"),
             F.sum("net_profit").cast("decimal(28,4)").alias("net_profit"),
             F.sum("n_lines").cast("bigint").alias("n_lines"),
         )
-        write_version(merged, table, batch_id)
+        return {"profit": merged}
 
-    run_file_merge(spark, landing, out, apply)
+    run_file_merge(spark, landing, out, {"profit": PROFIT_STATE}, apply)
 
 
 def read_customer_profit(spark: SparkSession, out: str) -> DataFrame:
-    state = read_latest(spark, f"{out}/profit", PROFIT_STATE)
+    state = read_newest(spark, out, "profit", PROFIT_STATE)
     return state.select(
         "customer_id",
         F.col("abs_profit").cast("double").alias("abs_profit"),
@@ -122,9 +153,8 @@ def customer_order_totals_merge(spark: SparkSession, landing: str, out: str) ->
     """Merge arriving directories of customer and order files into
     ``<out>/totals``: per custkey the best customer line seen so far and the
     order total so far, so orders may arrive before their customer."""
-    table = f"{out}/totals"
 
-    def apply(lines: DataFrame, batch_id: int) -> None:
+    def apply(lines: DataFrame) -> dict[str, DataFrame]:
         routed = tbl.route_tbl_files(lines)
         cust = (
             tbl.classify_customer_lines(routed)
@@ -140,17 +170,17 @@ def customer_order_totals_merge(spark: SparkSession, landing: str, out: str) ->
             .agg(F.sum("totalprice").cast("decimal(28,2)").alias("total"))
             .select("custkey", F.lit(None).cast("struct<name:string,line:string>").alias("best"), "total")
         )
-        base = read_latest(spark, table, ORDER_TOTALS_STATE, below=batch_id)
+        base = read_newest(spark, out, "totals", ORDER_TOTALS_STATE)
         merged = base.unionByName(cust).unionByName(orders).groupBy("custkey").agg(
             F.max("best").alias("best"), F.sum("total").cast("decimal(28,2)").alias("total")
         )
-        write_version(merged, table, batch_id)
+        return {"totals": merged}
 
-    run_file_merge(spark, landing, out, apply)
+    run_file_merge(spark, landing, out, {"totals": ORDER_TOTALS_STATE}, apply)
 
 
 def read_customer_order_totals(spark: SparkSession, out: str) -> DataFrame:
-    state = read_latest(spark, f"{out}/totals", ORDER_TOTALS_STATE)
+    state = read_newest(spark, out, "totals", ORDER_TOTALS_STATE)
     return state.where(F.col("best").isNotNull()).select(
         "custkey",
         F.col("best.name").alias("name"),
@@ -174,24 +204,19 @@ def shop_export_incremental_ingest(spark: SparkSession, landing: str, out: str)
     """Append typed rows of each new export file to ``<out>/sales`` and its
     invalid lines to ``<out>/rejects``; every file is ingested once."""
 
-    def apply(lines: DataFrame, batch_id: int) -> None:
-        classified = shop.classify_shop(lines).persist()
-        try:
-            write_version(classified.where(F.col("kind") == "valid").select(*INGEST_COLUMNS), f"{out}/sales", batch_id)
-            write_version(
-                classified.where(F.col("kind") == "invalid").select("file_name", "line_no", "value"),
-                f"{out}/rejects",
-                batch_id,
-            )
-        finally:
-            classified.unpersist()
+    def apply(lines: DataFrame) -> dict[str, DataFrame]:
+        classified = shop.classify_shop(lines)
+        return {
+            "sales": classified.where(F.col("kind") == "valid").select(*INGEST_COLUMNS),
+            "rejects": classified.where(F.col("kind") == "invalid").select("file_name", "line_no", "value"),
+        }
 
-    run_file_merge(spark, landing, out, apply)
+    run_file_merge(spark, landing, out, {"sales": INGEST_SCHEMA, "rejects": REJECT_SCHEMA}, apply)
 
 
 def read_ingested_sales(spark: SparkSession, out: str) -> DataFrame:
-    return read_log(spark, f"{out}/sales", INGEST_SCHEMA)
+    return read_all_loads(spark, out, "sales", INGEST_SCHEMA)
 
 
 def read_ingest_rejects(spark: SparkSession, out: str) -> DataFrame:
-    return read_log(spark, f"{out}/rejects", REJECT_SCHEMA)
+    return read_all_loads(spark, out, "rejects", REJECT_SCHEMA)

@@ -6,6 +6,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from linefold.streaming import counts, merge
 
 LINE_SCHEMA = "file_name string, line_no bigint, value string"
@@ -90,3 +92,35 @@ def test_a_delivery_in_two_parts_is_applied_whole(spark, scratch):
         spark.createDataFrame(part, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{landing}/{folder}")
         merge.shop_export_incremental_ingest(spark, landing, out)
     assert sorted(r["line_no"] for r in merge.read_ingested_sales(spark, out).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_load_that_was_cut_off_is_applied_once(spark, scratch, monkeypatch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(spark, landing, 0, {"s/2023-01/e.csv": [shop_line(1, "A", "1.0000")]})
+    merge.customer_profit_upsert(spark, landing, out)
+    land(spark, landing, 1, {"s/2023-02/e.csv": [shop_line(2, "A", "2.0000")]})
+    write = merge._write
+
+    def stop_before_the_ledger(rows, path, load):
+        if path.endswith("/files"):
+            raise RuntimeError("stopped")
+        write(rows, path, load)
+
+    monkeypatch.setattr(merge, "_write", stop_before_the_ledger)
+    with pytest.raises(Exception, match="stopped"):
+        merge.customer_profit_upsert(spark, landing, out)
+    assert [r["n_lines"] for r in merge.read_customer_profit(spark, out).collect()] == [1]
+    monkeypatch.setattr(merge, "_write", write)
+    merge.customer_profit_upsert(spark, landing, out)
+    assert [(r["abs_profit"], r["n_lines"]) for r in merge.read_customer_profit(spark, out).collect()] == [(3.0, 2)]
+
+
+def test_bands_and_top_stations_follow_the_counts(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    call = "{};S1;1;{};4;B;0;06:00:00;0".format
+    for arrival, stations in enumerate((["A", "B", "B"], ["A", "A", "C"])):
+        land(spark, landing, arrival, {f"n/stop_times_{arrival}.csv": [call(i, name) for i, name in enumerate(stations)]})
+        counts.traffic_band_stream(spark, landing, out)
+        counts.top_stations_stream(spark, landing, out)
+    assert [tuple(r) for r in counts.read_top_stations(spark, out, 2).orderBy("position").collect()] == [("A", 3, 1), ("B", 2, 2)]
+    assert {(r["station"], r["hour"], r["n"]) for r in counts.read_traffic_bands(spark, out).collect()} == {("A", "06", 3), ("B", "06", 2), ("C", "06", 1)}
