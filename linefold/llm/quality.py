@@ -3,8 +3,8 @@
 A classifier gives each text a probability of being acceptable. The texts of a
 site then speak for each other: a path's rate of acceptable documents is estimated
 from all its documents and drawn towards the rate of its host, and that towards
-the rate of the corpus, the more so the fewer documents there are. A document's
-verdict is its own evidence under the rate of its path.
+the rate of the corpus, the more so the fewer documents there are and the less such rates
+differ between sites. A document's verdict is its own evidence under the rate of its path.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from linefold.llm.textwords import ALPHANUMERIC, byte_class, find_words, slices
 #: Labelled documents of each combination of labels, at most about, that the classifier is fitted on.
 ROWS_PER_CLASS = 4000
 BUCKETS = 1 << 18
-#: Documents that the rate of the level above counts for.
-PRIOR_DOCUMENTS = 50.0
+#: Documents that the rate of the level above counts for, at most: then sites don't differ.
+MOST_PRIOR_DOCUMENTS = 1e9
 #: Bytes whose share of a text tells prose from junk.
 MARKS = np.array([byte_class((0x41, 0x5A)), byte_class((0x30, 0x39)), *(byte_class((ord(c), ord(c))) for c in "!#$%&*|<>{}=.,;?"), byte_class((0x80, 0xFF))], float)
 #: Inflected words share their first bytes.
@@ -116,15 +116,39 @@ def text_evidence(documents: DataFrame, model: QualityModel, host: Column, path:
     return frame.mapInArrow(judge, frame.drop("lettered").schema.add("p", "double"))
 
 
-def site_rates(evidence: DataFrame, prior_documents: float = PRIOR_DOCUMENTS) -> DataFrame:
-    """host, path, and `rate` and `overall`: the shrunk share of acceptable documents there and in the corpus."""
-    paths = evidence.where("p is not null").groupBy("host", "path").agg(F.sum("p").alias("good"), F.count("*").alias("n"))
+def site_rates(evidence: DataFrame) -> DataFrame:
+    """host, path, and `rate` and `overall`: the shrunk share of acceptable documents there and in the corpus.
+
+    Each level counts for as many documents as the spread within paths is larger
+    than that between the rates below it, both estimated from the whole corpus.
+    """
+    paths = evidence.where("p is not null").groupBy("host", "path").agg(F.sum("p").alias("good"), F.count("*").alias("n"), F.sum(F.col("p") ** 2).alias("squares"))
     paths = stored(paths, "site_rates")
     hosts = paths.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
-    overall = paths.agg(F.sum("good") / F.sum("n")).first()[0] or 0.5
-    shrunk = lambda good, n, above: (F.col(good) + prior_documents * above) / (F.col(n) + prior_documents)
     joined = paths.join(hosts.withColumnRenamed("host", "of_host"), F.col("host").eqNullSafe(F.col("of_host")))
-    return joined.select("host", "path", shrunk("good", "n", shrunk("host_good", "host_n", F.lit(overall))).alias("rate"), F.lit(overall).alias("overall"))
+    good, n = paths.agg(F.sum("good"), F.sum("n")).first()
+    overall = good / n if good else 0.5
+    mean, host_mean = F.col("good") / F.col("n"), F.col("host_good") / F.col("host_n")
+    below = joined.agg(
+        F.count("*").alias("groups"), F.sum(F.col("squares") - F.col("good") * mean).alias("within"),
+        F.sum(F.col("n") * (mean - host_mean) ** 2).alias("apart"), F.sum(F.col("n") ** 2 / F.col("host_n")).alias("overlap"),
+    ).first()
+    above = hosts.agg(F.count("*").alias("groups"), F.sum(F.col("host_n") * (host_mean - overall) ** 2).alias("apart"), F.sum(F.col("host_n") ** 2 / F.lit(n)).alias("overlap")).first()
+    within = max(below.within or 0.0, 0.0) / max((n or 0) - below.groups, 1)
+    path_prior = _prior_documents(within, below.apart, below.groups - above.groups, n, below.overlap)
+    host_prior = _prior_documents(within, above.apart, above.groups - 1, n, above.overlap)
+    shrunk = lambda good, n, prior, rate: (F.col(good) + prior * rate) / (F.col(n) + prior)
+    rate = shrunk("good", "n", path_prior, shrunk("host_good", "host_n", host_prior, F.lit(overall)))
+    return joined.select("host", "path", rate.alias("rate"), F.lit(overall).alias("overall"))
+
+
+def _prior_documents(within: float, apart: float | None, free: int, n: int | None, overlap: float | None) -> float:
+    """The variance within groups over that between their means, by the method of moments.
+
+    apart is the weighted sum of squares between groups, free its degrees of freedom.
+    """
+    between = ((apart or 0.0) - free * within) / max((n or 0) - (overlap or 0.0), 1e-9)
+    return min(within / between, MOST_PRIOR_DOCUMENTS) if between > 0 else MOST_PRIOR_DOCUMENTS
 
 
 def judge_documents(documents: DataFrame, model: QualityModel, host: Column, path: Column) -> DataFrame:

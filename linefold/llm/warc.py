@@ -29,6 +29,8 @@ _VERSION = "WARC/1.1\r\n"
 _END = "\r\n\r\n"
 SEPARATOR = _END + _VERSION
 _NAME = "urn:page:"
+#: What a revisit promises: the payload is that of the record it refers to.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def payload_digests(pages: DataFrame) -> DataFrame:
@@ -101,7 +103,8 @@ def _cuts(payload: bytes, size: int) -> Iterator[tuple[int, int]]:
 
 
 def write_archive(chunks: DataFrame, path: str) -> None:
-    """Write the chunk table as WARC files below path."""
+    """Write the chunk table as WARC files below path, dated with the time of writing."""
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     first, revisit = F.col("number") == 1, F.col("refers_to").isNotNull()
     name = lambda key: F.concat(F.lit(f"<{_NAME}"), F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit(">"))
     kind = F.when(~first, "continuation").when(revisit, "revisit").otherwise("response")
@@ -110,7 +113,9 @@ def write_archive(chunks: DataFrame, path: str) -> None:
         "\r\n",
         _field("WARC-Type", kind),
         _field("WARC-Record-ID", F.when(first, name("record_id")).otherwise(F.concat(F.lit(f"<{_NAME}"), F.col("record_id"), F.lit("#"), F.col("number"), F.lit(">")))),
+        _field("WARC-Date", now),
         F.when(F.col("url").isNotNull(), _field("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", ""))),
+        F.when(revisit, _field("WARC-Profile", F.lit(_SAME_PAYLOAD))),
         F.when(revisit, _field("WARC-Refers-To", name("refers_to"))),
         F.when(segmented, _field("WARC-Segment-Number", F.col("number"))),
         F.when(~first, _field("WARC-Segment-Origin-ID", name("record_id"))),

@@ -170,6 +170,9 @@ def test_archive_round_trip(spark, scratch):
     read = sorted((r.record_id, r.payload_bytes, r.payload_digest) for r in rows)
     assert read == sorted((i, len((html or "").encode()), hashlib.sha256((html or "").encode()).hexdigest()) for i, html in pages)
     assert {(r.record_id, r.refers_to) for r in rows if r.record_type == "revisit"} == {(4, 3)}
+    headers = [r.value for r in spark.read.option("lineSep", warc.SEPARATOR).text(f"{scratch}/archive").collect()]
+    assert all(re.search(r"(?m)^WARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r$", text) for text in headers)
+    assert ["WARC-Type: revisit" in text for text in headers] == ["WARC-Profile: " in text for text in headers]
 
 
 def test_token_counts_equal_a_unigram_tokenizer(documents, texts):
@@ -214,6 +217,19 @@ def test_word_scores(documents, texts):
         assert row.score < 0 < row.bits_per_byte
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    """Sentences of a made-up grammar: shuffled ones are less probable, and held-out ones more than their words alone."""
+    pick = random.Random(3)
+    groups = [[f"{kind}{i}" for i in range(30)] for kind in ("the", "old", "ship", "sails")]
+    sentences = [[pick.choice(group) for _ in range(25) for group in groups] for _ in range(400)]
+    shuffled = [pick.sample(sentence, len(sentence)) for sentence in sentences[:40]]
+    rows = [(i, " ".join(sentence)) for i, sentence in enumerate(sentences + shuffled)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in mixing.score_documents(documents, F.col("doc_id").between(40, 399)).collect()}
+    assert all(found[i].score > found[400 + i].score + 10 for i in range(40))
+    assert all(found[i].score > found[i].base_score + 10 for i in range(40))
+
+
 def test_held_out_languages_and_quality(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = language.fit_languages(documents.where("doc_id % 5 <> 0"))
@@ -230,6 +246,16 @@ def test_held_out_languages_and_quality(spark, data_root):
     assert not any(r.kept for r in quality.judge_documents(odd, model, F.lit("x"), F.lit(None)).collect())
 
 
+def test_site_rates_follow_how_much_sites_differ(spark):
+    """Sites that differ keep their own rates, also small ones; sites alike take the common rate."""
+    share = lambda site, i: [0.1, 0.9][site % 2] if i % 4 else 0.5
+    apart = [(f"h{site}", None, share(site, i)) for site in range(20) for i in range(40 if site > 1 else 4)]
+    alike = [(f"h{site}", "p", float(i % 2)) for site in range(20) for i in range(40)]
+    rates = [{r.host: r.rate for r in quality.site_rates(spark.createDataFrame(rows, "host string, path string, p double")).collect()} for rows in (apart, alike)]
+    assert rates[0]["h0"] < 0.25 and rates[0]["h1"] > 0.75
+    assert list(rates[1].values()) == pytest.approx([0.5] * 20)
+
+
 def test_nothing_to_learn_from(spark, documents, nothing):
     """Without labels every text with a letter is kept and no language is known; empty tables give no rows."""
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
