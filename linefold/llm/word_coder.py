@@ -62,7 +62,7 @@ class Codes:
         return tokens, np.repeat(np.arange(size), counts), np.arange(len(tokens)) - np.repeat(np.cumsum(counts) - counts, counts)
 
     def bits(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Runs of bits: their values, a slot for each context, the text, and the stride within it."""
+        """Runs of bits: their values, a slot for each context, the text, and the stride within its part of the run."""
         tokens, rows, places = self.tokens(texts)
         last = np.where(places > 0, np.roll(tokens, 1) + 2, 1).astype(np.uint64)
         earlier = np.where(places > 1, np.roll(tokens, 2) + 2, 1).astype(np.uint64)
@@ -80,7 +80,7 @@ class Codes:
                 mixed = seed[here][of] + nodes
                 mixed ^= mixed >> np.uint64(32)
                 slots.append((mixed * np.uint64(0xE7037ED1A0B428DB) >> np.uint64(43)).astype(np.int64))
-            yield (ahead >> (_DEEPEST - 1 - depth) & 1).astype(bool), np.stack(slots), rows[here][of], (places[here] // STRIDE)[of]
+            yield (ahead >> (_DEEPEST - 1 - depth) & 1).astype(bool), np.stack(slots), rows[here][of], (np.minimum(places[here], np.arange(len(lengths))) // STRIDE).astype(np.int16)[of]
 
 
 @dataclass
@@ -161,8 +161,9 @@ def fit_weights(texts: DataFrame, codes: Codes, table: Table) -> np.ndarray:
                 for part in slices(batch):
                     for values, slots, _, _ in codes.bits(part.column("text")):
                         x, gates = table.look_up(slots)
-                        p = _squash((now[gates].T * x).sum(0))
-                        terms = [(values - p) * xi for xi in x] + [p * (1 - p) * x[i] * x[j] for i, j in pairs]
+                        p = _squash(_mix(now, gates, x))
+                        error, bend = values - p, p * (1 - p)
+                        terms = [error * xi for xi in x] + [bend * x[i] * x[j] for i, j in pairs]
                         total += [np.bincount(gates, term, _GATES) for term in terms]
             yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
 
@@ -188,21 +189,31 @@ class WordCoder:
             order = np.argsort(strides, kind="stable")
             values, slots, rows, strides = values[order], slots[:, order], rows[order], strides[order]
             x, gates = self.table.look_up(slots)
-            mixed = (self.weights[gates].T * x).sum(0)
+            mixed = _mix(self.weights, gates, x)
             bounds = np.flatnonzero(np.diff(strides, prepend=-1, append=-1))
             for start, end in zip(bounds[:-1], bounds[1:], strict=True):
                 first, last = rows[start], rows[end - 1] + 1
                 of, inputs = rows[start:end] - first, x[:, start:end]
-                now = mixed[start:end] + (own[:, first:last][:, of] * inputs).sum(0)
+                now = mixed[start:end].copy()
+                for i, xi in enumerate(inputs):
+                    now += own[i, first:last].astype(np.float32)[of] * xi
                 one = values[start:end]
-                scores[first:last] -= np.bincount(of, np.logaddexp(0, np.where(one, -now, now)), last - first)
-                p = _squash(now)
+                # the odds of the other value
+                odds = np.exp(np.clip(np.where(one, -now, now), -30, 30))
+                scores[first:last] -= np.bincount(of, np.log1p(odds), last - first)
+                missed = odds / (1 + odds)
+                slope, bend = np.where(one, missed, -missed), missed * (1 - missed)
                 for i, xi in enumerate(inputs):
-                    curve[i, first:last] += np.bincount(of, p * (1 - p) * xi * xi, last - first)
-                    own[i, first:last] += np.bincount(of, (one - p) * xi, last - first) / curve[i, first:last] / CONTEXTS
+                    curve[i, first:last] += np.bincount(of, bend * xi * xi, last - first)
+                    own[i, first:last] += np.bincount(of, slope * xi, last - first) / curve[i, first:last] / CONTEXTS
         return scores / np.log(10)
 
 
+def _mix(weights: np.ndarray, gates: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The log-odds of a 1 by all contexts together."""
+    return sum(row[gates] * xi for row, xi in zip(weights.T.astype(np.float32), x, strict=True))
+
+
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
