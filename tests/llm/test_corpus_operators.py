@@ -145,6 +145,21 @@ def test_similar_documents_are_exact(documents, nothing, texts):
     assert similarity.similar_documents(nothing).count() == 0
 
 
+def test_links_of_every_member_of_a_group_count(spark, monkeypatch):
+    """Of two texts that differ in their last word, only one is just similar enough to a third."""
+    # as in a large corpus, where three texts don't make a shingle a common one
+    monkeypatch.setattr(similarity, "common_shingles", lambda documents: np.zeros(similarity.CELLS, np.uint8))
+    pick = random.Random(11)
+    rows = []
+    for i in range(60):
+        first = [f"w{i}x{pick.randrange(10**6)}" for _ in range(49)]
+        second = [*first[:-1], "end"]
+        third = [*second[:20], "other", *second[21:]]
+        rows += [(3 * i + k, " ".join(text)) for k, text in enumerate((first, second, third))]
+    found = similarity.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(i, 45, i - i % 3) for i in range(180)]
+
+
 def test_statistics(documents, nothing, texts):
     found = {r.doc_id: r for r in outliers.quality_verdicts(documents).collect()}
     for i, text in enumerate(texts):
