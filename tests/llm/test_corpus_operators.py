@@ -19,7 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from linefold.llm import decontaminate, language, licenses, mixing, outliers, packing, quality, similarity, textwords, token_counts, warc
+from linefold.llm import decontaminate, language, licenses, mixing, outliers, packing, quality, similarity, textwords, token_counts, warc, word_coder
 
 SYLLABLES = ["ka", "lo", "mi", "re", "tu", "sen", "vor", "é", "ß", "x9"]
 
@@ -245,6 +245,16 @@ def test_scores_depend_on_the_order_of_words(spark):
     assert all(found[i].score > found[i].base_score + 10 for i in range(40))
 
 
+def test_weights_are_fitted_in_one_job_a_step(spark):
+    texts = spark.range(0, 40, 1, 4).selectExpr("concat('a b ', id) AS text", "true AS apart")
+    codes = word_coder.Codes.of(np.array([0]), np.array([40]), 120)
+    context = spark.sparkContext
+    context.setJobGroup("weights", "")
+    word_coder.fit_weights(texts, codes, word_coder.Table.empty())
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("weights")) == word_coder.STEPS
+
+
 def test_held_out_languages_and_quality(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = language.fit_languages(documents.where("doc_id % 5 <> 0"))
