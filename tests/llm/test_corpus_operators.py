@@ -245,6 +245,15 @@ def test_scores_depend_on_the_order_of_words(spark):
     assert all(found[i].score > found[i].base_score + 10 for i in range(40))
 
 
+def test_every_training_word_moves_the_mixing_weights(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MIXING_WORDS", 64)
+    models = []
+    for often, seldom in ((7, 500), (500, 7)):
+        rows = [(i, f"word{i * i}".encode(), {often: 90, seldom: 2}.get(i, 1)) for i in range(600)]
+        models.append(mixing.fit_mixer(spark.createDataFrame(rows, "hash long, word binary, n long")))
+    assert models[0].spelled != models[1].spelled
+
+
 def test_weights_are_fitted_in_one_job_a_step(spark):
     texts = spark.range(0, 40, 1, 4).selectExpr("concat('a b ', id) AS text", "true AS apart")
     codes = word_coder.Codes.of(np.array([0]), np.array([40]), 120)
