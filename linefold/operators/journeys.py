@@ -9,6 +9,7 @@ second, a window over one station stays small, however many departures it has.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def earliest_arrivals(departures: DataFrame, source: str, start: int) -> DataFra
     reached if the earliest boarding before it isn't later than the call. That is a
     running minimum, so no pairs of calls are formed. Steps repeat until no arrival
     improves, one more than the changes that the longest useful journey needs. The
-    calls are stored by course, so a step shuffles only one row per station and task.
+    calls are kept by course, so a step shuffles only one row per station and task.
     """
     shared_dir(departures.sparkSession)
     calls = (
@@ -46,8 +47,10 @@ def earliest_arrivals(departures: DataFrame, source: str, start: int) -> DataFra
         .select("course", "stop_sequence", "station", "time")
         .repartition("course")
         .distinct()
-        .checkpoint()
+        # unlike a checkpoint, this remembers how the rows are partitioned
+        .persist(StorageLevel.DISK_ONLY)
     )
+    calls.count()
     found = calls.where(F.col("station") == source).limit(1).select("station", F.lit(start).cast("bigint").alias("arrival"))
     found = found.withColumn("improved", F.lit(True)).checkpoint()
     earlier = Window.partitionBy("course").orderBy("stop_sequence").rangeBetween(Window.unboundedPreceding, -1)
@@ -70,6 +73,7 @@ def earliest_arrivals(departures: DataFrame, source: str, start: int) -> DataFra
             .select("station", F.least("arrival", "ridden").alias("arrival"), F.coalesce(better, F.lit(False)).alias("improved"))
             .checkpoint()
         )
+    calls.unpersist()
     return found.select("station", "arrival")
 
 

@@ -9,8 +9,9 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from linefold.operators import graph, journeys
 from linefold.operators.sales import profit_by
-from linefold.plans import ingest, orders, sales, transit, words
+from linefold.plans import ingest, orders, sales, tables, transit, words
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -57,3 +58,15 @@ def test_scans_read_only_needed_columns(spark, folder):
     assert "ReadSchema: struct<value:string>" in plan
     plan = plan_text(profit_by(ingest.ingest_shop_exports(spark, folder), ["customer_id"]))
     assert "ReadSchema: struct<customer_id:string,profit:decimal(18,4)>" in plan
+
+
+def test_steps_of_a_journey_leave_the_calls_where_they_are(spark, folder, monkeypatch):
+    frame, plans = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *args: plans.append(plan_text(self)) or checkpoint(self, *args))
+    departures = tables.departures(spark, folder)
+    journeys.earliest_arrivals(departures, departures.first()["station"], 0)
+    steps = [plan for plan in plans if "Window" in plan]
+    assert steps
+    for plan in steps:
+        assert "hashpartitioning(course" not in plan.replace(" ", "").split("InMemoryRelation")[0] and "InMemoryTableScan" in plan
