@@ -1,8 +1,8 @@
 """The station network: links between consecutive stops, and iterative
 algorithms over it (connected parts, hop distances, random-walk rank).
 
-Links are extracted from the departures in one pass (a self-join on course and
-neighbouring stop numbers after de-duplication), so the heavy work scales with
+Links are extracted from the departures in one pass (a window over each course
+finds the stops with the next number), so the heavy work scales with
 the timetable and the iterations run on the much smaller link table. Each
 iteration is a few joins and aggregates; state is checkpointed to the shared
 folder every few iterations so lineage stays short and a lost executor only
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linefold.operators.components import component_labels
@@ -37,11 +37,11 @@ def stations(departures: DataFrame) -> DataFrame:
 
 def directed_links(departures: DataFrame) -> DataFrame:
     """Distinct (src, dst) station pairs of consecutive stops of a course,
-    from the lower to the higher stop number; self-links dropped."""
-    stops = departures.select("course", "stop_sequence", "station").distinct()
-    a = stops.select(F.col("course"), F.col("stop_sequence").alias("_seq"), F.col("station").alias("src"))
-    b = stops.select(F.col("course"), (F.col("stop_sequence") - 1).alias("_seq"), F.col("station").alias("dst"))
-    return a.join(b, ["course", "_seq"]).where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    from the lower to the higher stop number; self-links dropped. A window looks
+    ahead within the course, so the stops are shuffled once and not joined."""
+    ahead = Window.partitionBy("course").orderBy(F.col("stop_sequence").cast("bigint")).rangeBetween(1, 1)
+    followed = departures.select(F.col("station").alias("src"), F.collect_set("station").over(ahead).alias("_next"))
+    return followed.select("src", F.explode("_next").alias("dst")).where(F.col("src") != F.col("dst")).distinct()
 
 
 def undirected_links(departures: DataFrame) -> DataFrame:
@@ -129,6 +129,7 @@ def page_rank(
     """
     spark = nodes.sparkSession
     shared_dir(spark)
+    links = links.checkpoint(eager=True)
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     flags = (
         nodes.join(out_deg.withColumnRenamed("src", "station"), "station", "left")

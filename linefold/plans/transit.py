@@ -73,8 +73,8 @@ def station_hops_from_hub(spark: SparkSession, folder: str, source: str = HUB_ST
 
 def station_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Damped random-walk rank of each station on the directed network."""
-    stops = graph.distinct_stops(tables.departures(spark, folder))
-    return graph.page_rank(graph.stations(stops), graph.directed_links(stops))
+    departures = tables.departures(spark, folder)
+    return graph.page_rank(graph.stations(departures), graph.directed_links(departures))
 
 
 def _is_late_patch() -> Column:

@@ -70,3 +70,7 @@ def test_steps_of_a_journey_leave_the_calls_where_they_are(spark, folder, monkey
     assert steps
     for plan in steps:
         assert "hashpartitioning(course" not in plan.replace(" ", "").split("InMemoryRelation")[0] and "InMemoryTableScan" in plan
+
+
+def test_links_of_stations_need_no_join(spark, folder):
+    assert "Join" not in plan_text(graph.directed_links(tables.departures(spark, folder)))
