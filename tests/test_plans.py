@@ -61,12 +61,12 @@ def test_scans_read_only_needed_columns(spark, folder):
 
 
 def test_ingest_keeps_a_file_open_for_each_kind(spark, folder, monkeypatch):
-    """Otherwise each task would hold and sort all its lines."""
+    """Otherwise each task would hold and sort all its lines. Spark begins to when the greatest number is reached, so that is one above the two kinds."""
     writer, usual, found = type(spark.range(1).write), spark.conf.get(ingest.OPEN_FILES), []
     write = writer.parquet
     monkeypatch.setattr(writer, "parquet", lambda self, path: found.append(spark.conf.get(ingest.OPEN_FILES)) or write(self, path))
     ingest.ingest_timetable(spark, folder)
-    assert found == ["2"] and spark.conf.get(ingest.OPEN_FILES) == usual
+    assert found == ["3"] and spark.conf.get(ingest.OPEN_FILES) == usual
 
 
 def test_steps_of_a_journey_leave_the_calls_where_they_are(spark, folder, monkeypatch):
