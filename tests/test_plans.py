@@ -11,7 +11,7 @@ import pytest
 
 from linefold.operators import graph, journeys
 from linefold.operators.sales import profit_by
-from linefold.plans import ingest, orders, sales, tables, transit, words
+from linefold.plans import ingest, jobs, orders, sales, tables, transit, words
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -69,6 +69,15 @@ def test_ingest_keeps_a_file_open_for_each_kind(spark, folder, monkeypatch):
     assert found == ["3"] and spark.conf.get(ingest.OPEN_FILES) == usual
 
 
+@pytest.mark.parametrize("job", [jobs.station_line_hour_counts_job])
+def test_timetable_programs_ingest_without_sorting(spark, folder, monkeypatch, job):
+    writer, found = type(spark.range(1).write), []
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda self, path: found.append(spark.conf.get(ingest.OPEN_FILES)) or write(self, path))
+    job(spark, folder)
+    assert found[0] == "3"
+
+
 def test_steps_of_a_journey_leave_the_calls_where_they_are(spark, folder, monkeypatch):
     frame, plans = type(spark.range(1)), []
     checkpoint = frame.checkpoint
