@@ -69,7 +69,7 @@ def test_ingest_keeps_a_file_open_for_each_kind(spark, folder, monkeypatch):
     assert found == ["3"] and spark.conf.get(ingest.OPEN_FILES) == usual
 
 
-@pytest.mark.parametrize("job", [jobs.station_line_hour_counts_job, jobs.top_stations_job])
+@pytest.mark.parametrize("job", [jobs.station_line_hour_counts_job, jobs.top_stations_job, jobs.traffic_band_job])
 def test_timetable_programs_ingest_without_sorting(spark, folder, monkeypatch, job):
     writer, found = type(spark.range(1).write), []
     write = writer.parquet
