@@ -86,6 +86,30 @@ def test_packing_places_every_id_once(documents, nothing, texts):
     assert packing.pack(nothing, source).count() == 0
 
 
+def test_new_words_are_encoded_together(texts):
+    """With the same ids as one by one, also where a word holds the character that marks the ends of words."""
+    encoder = packing.Encoder(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text())
+    tokenizer, calls = encoder.tokenizer, []
+
+    class Counting:
+        def encode(self, text, **options):
+            calls.append(text)
+            return tokenizer.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    plain = sorted({word for text in texts for word in words(text)})
+    odd = ["a\x01b", "\x01", "<|endoftext|>", "\u0301x", "it's", "\u00a0"]
+    for new, most in ((plain, len(plain) // 100), (odd, len(odd) + 1)):
+        calls.clear()
+        encoded = list(encoder.encode(pa.array(new)))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [tokenizer.encode(word, add_special_tokens=False).ids for word in new]
+        assert len(calls) <= most
+
+
 def test_packed_rows_of_the_pipeline_hold_their_ids(spark):
     docs = spark.createDataFrame([(1, "one small text"), (2, None)], "doc_id long, text string")
     rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
