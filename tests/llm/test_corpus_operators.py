@@ -117,6 +117,14 @@ def test_packed_rows_of_the_pipeline_hold_their_ids(spark):
     assert {row.doc_id: np.frombuffer(row.ids, "<u4")[-1] for row in rows} == {1: packing.END_ID, 2: packing.END_ID}
 
 
+def test_small_counts_take_little_room_between_tasks():
+    counts = np.random.default_rng(3).poisson(0.1, 40_000).astype(np.int32)
+    counts[:3] = 1 << 30, 70_000, 256
+    sent = word_coder.compressed(counts.reshape(4, -1))
+    assert len(sent) < counts.nbytes / 16
+    assert word_coder.decompressed(pa.py_buffer(sent)).tolist() == counts.tolist()
+
+
 def test_best_fit_takes_the_tightest_sequence():
     sequences, offsets = packing.best_fit_decreasing(np.array([6, 7, 3, 4, 10]), 10)
     assert sequences.tolist() == [2, 1, 1, 2, 0]
