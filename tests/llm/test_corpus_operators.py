@@ -110,6 +110,19 @@ def test_new_words_are_encoded_together(texts):
         assert len(calls) <= most
 
 
+def test_words_with_other_punctuation_are_not_encoded_again():
+    """The mixed words are made up: special tokens, short forms and signs beyond ASCII must keep their ids."""
+    encoder = packing.Encoder(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text())
+    list(encoder.encode(pa.array(["harbour , ( ) . ! 7"])))
+    known = len(encoder.known)
+    mixed = ["(harbour), harbour. harbour!", "harbour7 harbour.harbour"]
+    odd = ["x<|endoftext|>y,", "it's,'sabc.a'll", ".\u201da\u201d.b", "a,\u0301b", None]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(mixed))]
+    assert len(encoder.known) <= known + 1  # only "),"
+    found += [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(odd))]
+    assert found == [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in mixed + odd]
+
+
 def test_packed_rows_of_the_pipeline_hold_their_ids(spark):
     docs = spark.createDataFrame([(1, "one small text"), (2, None)], "doc_id long, text string")
     rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
