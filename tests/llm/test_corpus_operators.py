@@ -123,6 +123,18 @@ def test_words_with_other_punctuation_are_not_encoded_again():
     assert found == [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in mixed + odd]
 
 
+def test_pipeline_passes_few_texts_to_python_at_once(spark):
+    """Also when a stage's result is computed after the stage was called."""
+    usual = spark.conf.get(corpus_pipeline.BATCH)
+    docs = spark.range(3000).selectExpr("id as doc_id", "'a small text' as text").coalesce(1)
+    try:
+        corpus_pipeline.pack_sequences(spark, docs, "")
+        sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [len(batch)]}) for batch in batches), "n long")
+        assert max(row.n for row in sizes.collect()) == corpus_pipeline.BATCH_ROWS
+    finally:
+        spark.conf.set(corpus_pipeline.BATCH, usual)
+
+
 def test_packed_rows_of_the_pipeline_hold_their_ids(spark):
     docs = spark.createDataFrame([(1, "one small text"), (2, None)], "doc_id long, text string")
     rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
