@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linefold.llm import phrases
@@ -64,6 +65,36 @@ def test_phrases_equal_plain_counts_also_when_spilled(spark, rows, monkeypatch,
     assert sorted(map(tuple, found.collect())) == expected(rows, 5, 60)
 
 
+def test_phrases_equal_plain_counts_when_texts_are_passed_on_early(spark, rows, monkeypatch):
+    monkeypatch.setattr(phrases, "TEXTS_HELD", 300)
+    monkeypatch.setattr(phrases, "BYTES_PER_PARTITION", 50_000)
+    documents = spark.createDataFrame(rows, "text string, lang string").repartition(2)
+    assert sorted(map(tuple, phrases.collocations(documents, least=5, top=60).collect())) == expected(rows, 5, 60)
+
+
+def test_runs_survive_packing():
+    rng = np.random.default_rng(3)
+    kept = np.uint64((1 << phrases.RUN_BITS) - 1)
+    for ids in (rng.integers(0, 1 << 64, 5000, np.uint64), np.array([0, 1, 1 << 63, (1 << 40) - 1], np.uint64)):
+        ids = ids[np.argsort(ids & kept)]
+        counts = rng.integers(1, 1 << 32, len(ids))
+        found, numbers = phrases.unpack_run(*map(pa.py_buffer, phrases.pack_run(ids, counts)))
+        assert found.tolist() == (ids & kept).tolist() and numbers.tolist() == counts.tolist()
+
+
+def test_ids_of_phrases_take_few_bytes_each(spark):
+    """Most phrases are rare, and the ids of all of them are shuffled."""
+    rng = random.Random(4)
+    texts = [(" ".join(f"w{rng.randrange(5000)}" for _ in range(20_000)), "en") for _ in range(4)]
+    documents = spark.createDataFrame(texts, "text string, lang string").coalesce(1)
+    every_word = np.full(phrases.FILTER_BITS >> 3, 255, np.uint8)
+    runs = phrases.count_ids(documents, every_word, 3).toArrow()
+    size = sum(len(value) for column in runs.columns if column.type == pa.binary() for value in column.to_pylist())
+    words = [text.split() for text, _ in texts]
+    distinct = len({phrase for text in words for length in (2, 3, 4) for phrase in zip(*(text[i:] for i in range(length)))})
+    assert size < 4 * distinct
+
+
 def test_no_documents_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
 
